@@ -205,3 +205,101 @@ SELECT e.hashtag, e.exact_total, coalesce(t.truncated_total, 0) AS truncated_tot
        e.hashtag IN (SELECT hashtag FROM report) AS in_report
 FROM exact e LEFT JOIN trunc t USING (hashtag)
 """
+
+# Stored histories tagged with their kind, timestamps as naive UTC.
+HISTORIES_CTE = """
+WITH histories AS (
+  SELECT 'hashtag' AS kind, hashtag AS term, total, timezone('UTC', batch_ts) AS batch_ts, batch_date, batch_id FROM hashtag_history
+  UNION ALL SELECT 'keyword', word, total, timezone('UTC', batch_ts), batch_date, batch_id FROM keyword_history
+  UNION ALL SELECT 'author', screen_name, total, timezone('UTC', batch_ts), batch_date, batch_id FROM author_history
+  UNION ALL SELECT 'watchlist', keyword, total, timezone('UTC', batch_ts), batch_date, batch_id FROM watchlist_history
+), slotted AS (
+  SELECT *, make_timestamp(CAST(ceil(epoch_us(batch_ts) / 300000000.0) AS BIGINT) * 300000000) AS slot FROM histories
+)
+"""
+
+
+def _stored_report(kind: str, term: str, hours: int, as_of: str = "2025-11-01 14:00:00") -> str:
+    return HISTORIES_CTE + f"""
+SELECT term AS {term}, CAST(sum(total) AS BIGINT) AS total FROM histories
+WHERE kind = '{kind}' AND term IS NOT NULL
+  AND batch_ts BETWEEN TIMESTAMP '{as_of}' - INTERVAL {hours} HOUR AND TIMESTAMP '{as_of}'
+GROUP BY term ORDER BY total DESC, term LIMIT 10
+"""
+
+
+STORED_HASHTAG_REPORT = _stored_report("hashtag", "hashtag", 1)
+STORED_KEYWORD_REPORT = _stored_report("keyword", "word", 1)
+STORED_AUTHOR_REPORT = _stored_report("author", "screen_name", 12)
+STORED_WATCHLIST_REPORT = _stored_report("watchlist", "keyword", 1)
+
+STORED_WATCHLIST_BY_DAY = HISTORIES_CTE + """
+, anchors AS (
+  SELECT unnest([TIMESTAMP '2025-10-31 14:00:00', TIMESTAMP '2025-11-01 14:00:00', TIMESTAMP '2025-11-02 14:00:00']) AS as_of
+), sums AS (
+  SELECT a.as_of, h.term AS keyword, CAST(sum(h.total) AS BIGINT) AS total
+  FROM anchors a JOIN histories h ON h.kind = 'watchlist' AND h.term IS NOT NULL
+   AND h.batch_ts BETWEEN a.as_of - INTERVAL 1 HOUR AND a.as_of
+  GROUP BY ALL
+)
+SELECT as_of, keyword, total FROM sums
+QUALIFY row_number() OVER (PARTITION BY as_of ORDER BY total DESC, keyword) <= 10
+"""
+
+TRAILING_TOTALS = HISTORIES_CTE + """
+SELECT kind, term, CAST(sum(total) AS BIGINT) AS total FROM histories
+WHERE term IS NOT NULL
+  AND batch_ts BETWEEN TIMESTAMP '2025-11-01 13:00:00' AND TIMESTAMP '2025-11-01 14:00:00'
+GROUP BY kind, term
+"""
+
+DEDUPED_HISTORY = HISTORIES_CTE + """
+SELECT kind, term, total, batch_ts, batch_date, batch_id, count(*) AS copies FROM histories GROUP BY ALL
+"""
+
+NORMALIZED_HISTORY = HISTORIES_CTE + """
+SELECT kind, term, slot, CAST(sum(total) AS BIGINT) AS total, count(*) AS rows
+FROM (SELECT DISTINCT * FROM slotted) WHERE term IS NOT NULL GROUP BY kind, term, slot
+"""
+
+SUMMARY_GAPS = HISTORIES_CTE + """
+, occupied AS (SELECT DISTINCT kind, slot, CAST(slot AS DATE) AS day FROM slotted),
+spans AS (SELECT kind, day, min(slot) AS lo, max(slot) AS hi FROM occupied GROUP BY ALL HAVING count(*) >= 2),
+grid AS (SELECT kind, unnest(generate_series(lo, hi, INTERVAL 5 MINUTE)) AS slot, lo, hi FROM spans)
+SELECT g.kind, g.slot FROM grid g
+WHERE g.slot > g.lo AND g.slot < g.hi
+  AND NOT EXISTS (SELECT 1 FROM occupied o WHERE o.kind = g.kind AND o.slot = g.slot)
+"""
+
+HISTORY_ROUNDTRIP = HISTORIES_CTE + """
+SELECT kind, term, total, batch_ts, batch_date, batch_id FROM histories
+"""
+
+BACKFILLED_SUMMARIES = POSTS_CTE + """
+, s AS (
+  SELECT 'hashtag' AS kind, hashtag AS term, total, batch_ts FROM hashtag_summary
+  UNION ALL SELECT 'keyword', word, total, batch_ts FROM keyword_summary
+  UNION ALL SELECT 'author', screen_name, total, batch_ts FROM author_summary
+  UNION ALL SELECT 'watchlist', keyword, total, batch_ts FROM watchlist_summary
+)
+SELECT kind, term, total, batch_ts, CAST(batch_ts AS DATE) AS batch_date FROM s
+WHERE CAST(batch_ts AS DATE) BETWEEN DATE '2025-11-03' AND DATE '2025-11-05'
+"""
+
+MERGED_SUMMARIES = POSTS_CTE + """
+, new_rows AS (
+  SELECT 'hashtag' AS kind, hashtag AS term, total, batch_ts FROM hashtag_summary
+  UNION ALL SELECT 'keyword', word, total, batch_ts FROM keyword_summary
+  UNION ALL SELECT 'author', screen_name, total, batch_ts FROM author_summary
+  UNION ALL SELECT 'watchlist', keyword, total, batch_ts FROM watchlist_summary
+), stored AS (
+  SELECT 'hashtag' AS kind, hashtag AS term, total, timezone('UTC', batch_ts) AS batch_ts, batch_date FROM hashtag_history
+  UNION ALL SELECT 'keyword', word, total, timezone('UTC', batch_ts), batch_date FROM keyword_history
+  UNION ALL SELECT 'author', screen_name, total, timezone('UTC', batch_ts), batch_date FROM author_history
+  UNION ALL SELECT 'watchlist', keyword, total, timezone('UTC', batch_ts), batch_date FROM watchlist_history
+)
+SELECT kind, term, total, batch_ts, batch_date FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.kind = s.kind AND n.batch_ts = s.batch_ts)
+UNION ALL
+SELECT kind, term, total, batch_ts, CAST(batch_ts AS DATE) FROM new_rows
+"""
