@@ -3,7 +3,7 @@
 import pytest
 
 from oracle_compare import diff, duck_connection, duck_rows, spark_rows
-from trendlens.plans import live, stored
+from trendlens.plans import explore, live, stored
 from trendlens.plans import oracle_sql as O
 
 CASES = [
@@ -43,6 +43,18 @@ CASES = [
     (stored.summary_table_roundtrip, O.HISTORY_ROUNDTRIP),
     (stored.backfill_summaries, O.BACKFILLED_SUMMARIES),
     (stored.merge_summaries, O.MERGED_SUMMARIES),
+    (explore.hashtag_first_seen, O.HASHTAG_FIRST_SEEN),
+    (explore.hashtag_case_variants, O.HASHTAG_CASE_VARIANTS),
+    (explore.hashtag_cooccurrence, O.HASHTAG_COOCCURRENCE),
+    (explore.hashtag_bursts, O.HASHTAG_BURSTS),
+    (explore.rising_hashtags, O.RISING_HASHTAGS),
+    (explore.sliding_trending_hashtags, O.SLIDING_TRENDING_HASHTAGS),
+    (explore.author_sessions, O.AUTHOR_SESSIONS),
+    (explore.late_arrivals, O.LATE_ARRIVALS),
+    (explore.zero_filled_watchlist, O.ZERO_FILLED_WATCHLIST),
+    (explore.watchlist_daily_totals, O.WATCHLIST_DAILY_TOTALS),
+    (explore.keywords_by_language, O.KEYWORDS_BY_LANGUAGE),
+    (explore.punctuation_aware_keywords, O.PUNCTUATION_AWARE_KEYWORDS),
 ]
 
 

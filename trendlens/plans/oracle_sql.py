@@ -303,3 +303,117 @@ WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.kind = s.kind AND n.batch_ts
 UNION ALL
 SELECT kind, term, total, batch_ts, CAST(batch_ts AS DATE) FROM new_rows
 """
+
+HASHTAG_FIRST_SEEN = POSTS_CTE + """
+, tags AS (SELECT DISTINCT kafka_partition, msg_offset, ts, unnest(hashtags) AS hashtag FROM ext)
+SELECT hashtag, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS posts FROM tags
+WHERE hashtag IS NOT NULL GROUP BY hashtag
+"""
+
+HASHTAG_CASE_VARIANTS = POSTS_CTE + """
+, tags AS (SELECT DISTINCT kafka_partition, msg_offset, unnest(hashtags) AS hashtag FROM ext),
+spellings AS (SELECT hashtag, lower(hashtag) AS folded, count(*) AS posts FROM tags WHERE hashtag IS NOT NULL GROUP BY hashtag)
+SELECT folded, hashtag, posts FROM spellings
+WHERE folded IN (SELECT folded FROM spellings GROUP BY folded HAVING count(*) >= 2)
+"""
+
+HASHTAG_COOCCURRENCE = POSTS_CTE + """
+, tags AS (SELECT DISTINCT kafka_partition, msg_offset, unnest(hashtags) AS hashtag FROM ext)
+SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS posts
+FROM tags a JOIN tags b ON a.kafka_partition = b.kafka_partition AND a.msg_offset = b.msg_offset AND a.hashtag < b.hashtag
+GROUP BY ALL
+"""
+
+RISING_HASHTAGS = POSTS_CTE + """
+, c AS (
+  SELECT hashtag,
+         count_if(ts >= TIMESTAMP '2025-11-04 13:00:00' AND ts < TIMESTAMP '2025-11-04 14:00:00') AS current,
+         count_if(ts >= TIMESTAMP '2025-11-04 12:00:00' AND ts < TIMESTAMP '2025-11-04 13:00:00') AS previous
+  FROM first_tags GROUP BY hashtag
+)
+SELECT hashtag, current, previous, (current + 1) / (previous + 1) AS growth,
+       CAST(row_number() OVER (ORDER BY (current + 1) / (previous + 1) DESC, current DESC, hashtag) AS INTEGER) AS rank
+FROM c WHERE current >= 5 QUALIFY rank <= 10
+"""
+
+SLIDING_TRENDING_HASHTAGS = POSTS_CTE + """
+, ends AS (
+  SELECT DISTINCT batch_ts + INTERVAL (5 * i) MINUTE AS window_end
+  FROM first_tags, range(0, 12) t(i)
+), c AS (
+  SELECT e.window_end, f.hashtag, count(*) AS total
+  FROM ends e JOIN first_tags f ON f.ts >= e.window_end - INTERVAL 1 HOUR AND f.ts < e.window_end
+  GROUP BY ALL
+)
+SELECT window_end, CAST(row_number() OVER (PARTITION BY window_end ORDER BY total DESC, hashtag) AS INTEGER) AS rank,
+       hashtag, total
+FROM c QUALIFY rank <= 10
+"""
+
+HASHTAG_BURSTS = POSTS_CTE + """
+, base AS (
+  SELECT c.hashtag, c.batch_ts, c.total,
+         coalesce(sum(p.total), 0) / 12.0 AS m, coalesce(sum(p.total * p.total), 0) / 12.0 AS m2
+  FROM hashtag_counts c LEFT JOIN hashtag_counts p
+    ON p.hashtag = c.hashtag AND p.batch_ts >= c.batch_ts - INTERVAL 60 MINUTE AND p.batch_ts <= c.batch_ts - INTERVAL 5 MINUTE
+  GROUP BY c.hashtag, c.batch_ts, c.total
+)
+SELECT hashtag, batch_ts, total, m AS baseline_mean, sqrt(greatest(m2 - m * m, 0)) AS baseline_sd
+FROM base WHERE total >= 5 AND total > m + 3 * sqrt(greatest(m2 - m * m, 0))
+"""
+
+AUTHOR_SESSIONS = POSTS_CTE + """
+, a AS (
+  SELECT screen_name, ts,
+         CASE WHEN lag(ts) OVER (PARTITION BY screen_name ORDER BY ts) IS NULL
+                OR ts - lag(ts) OVER (PARTITION BY screen_name ORDER BY ts) > INTERVAL 10 MINUTE THEN 1 ELSE 0 END AS new
+  FROM ext WHERE screen_name IS NOT NULL
+), s AS (
+  SELECT *, sum(new) OVER (PARTITION BY screen_name ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM a
+)
+SELECT screen_name, min(ts) AS session_start, max(ts) AS session_end, count(*) AS posts FROM s GROUP BY screen_name, sid
+"""
+
+LATE_ARRIVALS = """
+WITH records AS (
+  SELECT DISTINCT kafka_partition, msg_offset, timezone('UTC', arrived_at) AS arrived_at
+  FROM topic_messages WHERE topic = 'feed.extended'
+), m AS (
+  SELECT *, max(arrived_at) OVER (PARTITION BY kafka_partition ORDER BY msg_offset
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+  FROM records
+)
+SELECT kafka_partition, msg_offset, arrived_at, max_before,
+       (epoch_us(max_before) - epoch_us(arrived_at)) / 1000000.0 AS lateness_seconds
+FROM m WHERE (epoch_us(max_before) - epoch_us(arrived_at)) / 1000000.0 > 600
+"""
+
+ZERO_FILLED_WATCHLIST = POSTS_CTE + """
+, words AS (SELECT unnest(['TRUMP', 'FLU', 'ZIKA', 'DIARRHEA', 'EBOLA', 'HEADACHE', 'MEASLES']) AS keyword),
+batches AS (SELECT DISTINCT batch_ts FROM ext)
+SELECT w.keyword, b.batch_ts, coalesce(s.total, 0) AS total
+FROM batches b, words w LEFT JOIN watchlist_summary s ON s.keyword = w.keyword AND s.batch_ts = b.batch_ts
+"""
+
+WATCHLIST_DAILY_TOTALS = POSTS_CTE + """
+SELECT CAST(ts AS DATE) AS day, keyword, count(*) AS total FROM watched GROUP BY ALL
+"""
+
+KEYWORDS_BY_LANGUAGE = POSTS_CTE + f"""
+, c AS (SELECT lang, word, count(*) AS total FROM keywords WHERE {_LIVE_HOUR} GROUP BY ALL)
+SELECT lang, word, total, CAST(row_number() OVER (PARTITION BY lang ORDER BY total DESC, word) AS INTEGER) AS rank
+FROM c QUALIFY rank <= 10
+"""
+
+PUNCTUATION_AWARE_KEYWORDS = POSTS_CTE + f"""
+, loose AS (
+  SELECT unnest(regexp_split_to_array({UPPER_TEXT}, '[\\p{{Z}}\\t\\n\\x0B\\f\\r\\x{{85}}]+')) AS tok
+  FROM ext WHERE full_text IS NOT NULL AND {_LIVE_HOUR}
+), stripped AS (
+  SELECT regexp_replace(tok, '^\\p{{P}}+|\\p{{P}}+$', '', 'g') AS word FROM loose
+  WHERE tok <> '' AND NOT (starts_with(tok, '@') OR starts_with(tok, '#') OR starts_with(tok, 'HTTP') OR starts_with(tok, '&'))
+)
+SELECT word, count(*) AS total FROM stripped
+WHERE length(word) > 2 AND NOT list_contains({_STOP_LIST}, word)
+GROUP BY word ORDER BY total DESC, word LIMIT 10
+"""

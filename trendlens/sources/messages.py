@@ -56,8 +56,10 @@ POST_COLUMNS = (
     "hashtags",
 )
 
-# Format of a post's created_at, e.g. 'Mon Nov 03 14:02:11 +0000 2025'.
-CREATED_AT_FORMAT = "EEE MMM dd HH:mm:ss Z yyyy"
+# A post's created_at, e.g. 'Mon Nov 03 14:02:11 +0000 2025': its shape, and the
+# parse format of the part after the day name (Spark parses no day names).
+CREATED_AT_SHAPE = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
+CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
 def parse_payload(value: Column | str = "value") -> Column:
@@ -139,6 +141,7 @@ def quarantine_records(messages: DataFrame, keep_value: bool = True) -> DataFram
 
 
 def created_at_ts(created_at: Column | str = "created_at") -> Column:
-    """Parse the post's ``created_at`` text; null when it does not match the format."""
+    """Parse the post's ``created_at`` text; null when it does not have the expected shape."""
     c = F.col(created_at) if isinstance(created_at, str) else created_at
-    return F.try_to_timestamp(c, F.lit(CREATED_AT_FORMAT))
+    parsed = F.try_to_timestamp(F.substring(c, 5, 1 << 16), F.lit(CREATED_AT_FORMAT))
+    return F.when(c.rlike(CREATED_AT_SHAPE), parsed)
