@@ -5,6 +5,7 @@ import pytest
 from oracle_compare import diff, duck_connection, duck_rows, spark_rows
 from trendlens.plans import explore, live, stored
 from trendlens.plans import oracle_sql as O
+from trendlens.streaming import relay, summarizer
 
 CASES = [
     (live.decode_posts, O.DECODED_POSTS),
@@ -55,6 +56,9 @@ CASES = [
     (explore.watchlist_daily_totals, O.WATCHLIST_DAILY_TOTALS),
     (explore.keywords_by_language, O.KEYWORDS_BY_LANGUAGE),
     (explore.punctuation_aware_keywords, O.PUNCTUATION_AWARE_KEYWORDS),
+    (relay.relay_cycle_stats, O.RELAY_CYCLE_STATS),
+    (relay.relay_extended_posts, O.RELAYED_POSTS),
+    (summarizer.stream_summaries, O.STREAMED_SUMMARIES),
 ]
 
 

@@ -417,3 +417,43 @@ SELECT word, count(*) AS total FROM stripped
 WHERE length(word) > 2 AND NOT list_contains({_STOP_LIST}, word)
 GROUP BY word ORDER BY total DESC, word LIMIT 10
 """
+
+STREAMED_SUMMARIES = POSTS_CTE + """
+, s AS (
+  SELECT 'hashtag' AS kind, hashtag AS term, total, batch_ts FROM hashtag_summary
+  UNION ALL SELECT 'keyword', word, total, batch_ts FROM keyword_summary
+  UNION ALL SELECT 'author', screen_name, total, batch_ts FROM author_summary
+  UNION ALL SELECT 'watchlist', keyword, total, batch_ts FROM watchlist_summary
+)
+SELECT kind, term, total, batch_ts, CAST(batch_ts AS DATE) AS batch_date FROM s
+"""
+
+# Feed lines with their ten-minute cycle and class.
+FEED_CTE = """
+WITH f AS (
+  SELECT feed_seq, timezone('UTC', received_at) AS received_at, line, TRY_CAST(line AS JSON) AS j FROM feed_lines
+), c AS (
+  SELECT *, time_bucket(INTERVAL 10 MINUTE, received_at) AS cycle_start,
+         CASE WHEN line = '' THEN 'keepalive'
+              WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'invalid'
+              WHEN list_contains(json_keys(j), 'delete') THEN 'deletion'
+              WHEN list_contains(json_keys(j), 'limit') THEN 'limit_notices'
+              WHEN coalesce(json_type(j, '$.extended_tweet'), 'NULL') <> 'NULL' THEN 'extended'
+              ELSE 'other' END AS cls
+  FROM f
+)
+"""
+
+RELAY_CYCLE_STATS = FEED_CTE + """
+SELECT cycle_start, count(*) AS lines, count_if(cls = 'keepalive') AS keepalive, count_if(cls = 'invalid') AS invalid,
+       count_if(cls = 'deletion') AS deletion, count_if(cls = 'limit_notices') AS limit_notices,
+       count_if(cls = 'extended') AS extended, count_if(cls = 'other') AS other,
+       least(count_if(cls = 'extended'), 20000) AS forwarded
+FROM c GROUP BY cycle_start
+"""
+
+RELAYED_POSTS = FEED_CTE + """
+SELECT feed_seq, cycle_start, CAST(json_extract(j, '$.id') AS BIGINT) AS post_id, line AS value FROM c
+WHERE cls = 'extended'
+QUALIFY row_number() OVER (PARTITION BY cycle_start ORDER BY received_at, feed_seq) <= 20000
+"""
