@@ -98,17 +98,22 @@ def decode_records(messages: DataFrame, ts_col: str = "arrived_at") -> DataFrame
     Columns: ``kafka_partition, msg_offset, post_id, ts, screen_name,
     is_extended, full_text, hashtags, lang, created_at``.
 
-    The payload is parsed before the de-duplicating shuffle, so the shuffle
-    moves only the few decoded fields instead of the raw, indented JSON.
-    Copies of one record are identical, so which copy survives is immaterial.
+    One projection parses each payload and takes the fields and a
+    decodability flag from it (a shared subexpression, parsed once); the
+    de-duplicating shuffle then moves only the fields a job reads (unused
+    ones are pruned, down to the JSON schema), and the flag is tested after
+    the shuffle, where the filter cannot be pushed below the parse and run it
+    a second time.  Copies of one record are identical, so which copy
+    survives is immaterial.
     """
-    parsed = F.col("_p")
-    value = F.col("value")
+    parsed = parse_payload("value")
+    ok = (parsed.isNotNull() & parsed[CORRUPT].isNull()).alias("_ok")
     return (
-        messages.select("kafka_partition", "msg_offset", F.col(ts_col).alias("ts"), value, parse_payload(value).alias("_p"))
-        .where(is_decodable(parsed, value))
-        .select("kafka_partition", "msg_offset", "ts", *post_fields(parsed))
+        messages.where(F.col("value").isNotNull())
+        .select("kafka_partition", "msg_offset", F.col(ts_col).alias("ts"), ok, *post_fields(parsed))
         .dropDuplicates(list(RECORD_KEY))
+        .where(F.col("_ok"))
+        .drop("_ok")
     )
 
 

@@ -149,7 +149,11 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
 
 
 def relay_extended_posts(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, cap: int = CYCLE_CAP
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    cap: int = CYCLE_CAP,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the relay over everything landed so far; return the forwarded messages.
 
@@ -158,7 +162,8 @@ def relay_extended_posts(
     prepare_session(spark)
     root = out_dir or run_dir(spark, "relay_extended_posts")
     sink, ckpt = f"{root}/messages", f"{root}/checkpoint"
-    q = start_relay(read_table_stream(spark, tables_dir, "feed_lines"), sink, ckpt, {"availableNow": True}, cap)
+    feed = read_table_stream(spark, tables_dir, "feed_lines", max_files_per_trigger)
+    q = start_relay(feed, sink, ckpt, {"availableNow": True}, cap)
     q.awaitTermination()
     if not path_exists(spark, sink):
         return qualifying(read_feed(spark, tables_dir)).select("feed_seq", "cycle_start", "post_id", "value").limit(0)

@@ -182,6 +182,7 @@ def stream_summaries(
     database: str | None = None,
     checkpoint: str | None = None,
     watermark: str = DEFAULT_WATERMARK,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the summarizer over everything landed so far and return the four tables.
 
@@ -189,12 +190,11 @@ def stream_summaries(
     same database and checkpoint resumes where the last run stopped.
     """
     prepare_session(spark)
-    root = run_dir(spark, "stream_summaries")
+    ckpt = checkpoint or f"{run_dir(spark, 'stream_summaries')}/checkpoint"
     db = database or f"trendlens_stream_{run_suffix()}"
-    C.ensure_database(spark, db, None if database else f"{root}/warehouse")
+    C.ensure_database(spark, db, f"{ckpt}-tables")
     tables = C.ensure_summary_tables(spark, db)
-    ckpt = checkpoint or f"{root}/checkpoint"
-    messages = read_table_stream(spark, tables_dir, "topic_messages")
+    messages = read_table_stream(spark, tables_dir, "topic_messages", max_files_per_trigger)
     queries = start_summaries(
         messages, tables, ckpt, quarantine_path=f"{ckpt}/quarantined", watermark=watermark, trigger={"availableNow": True}
     )
