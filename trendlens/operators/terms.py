@@ -19,17 +19,6 @@ from ..functions.text import fold_upper, is_keyword, is_watched, split_spaces
 from ..functions.timegrid import batch_end
 from ..sources.messages import extended_only
 
-TERM_STRUCT = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("kind", T.StringType()),
-            T.StructField("term", T.StringType()),
-            T.StructField("pos", T.IntegerType()),
-        ]
-    )
-)
-
-
 def first_hashtag(hashtags: Column | str = "hashtags") -> Column:
     """``hashtags[0]``, null for an empty list (no ANSI index error)."""
     c = F.col(hashtags) if isinstance(hashtags, str) else hashtags
@@ -86,42 +75,53 @@ def watchlist_tokens(posts: DataFrame) -> DataFrame:
     )
 
 
-def _tagged(kind: str, term: Column, pos: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), term.alias("term"), pos.cast("int").alias("pos"))
+def _kinds(i: Column, t: Column, stop_words: tuple[str, ...] | None) -> Column:
+    """Which kinds the element at index ``i`` of ``[first hashtag, author, tokens...]`` counts as."""
+    empty = F.array().cast(T.ArrayType(T.StringType()))
+    kw, watched = is_keyword(t, stop_words), is_watched(t)
+    token_kinds = (
+        F.when(kw & watched, F.array(F.lit("keyword"), F.lit("watchlist")))
+        .when(kw, F.array(F.lit("keyword")))
+        .when(watched, F.array(F.lit("watchlist")))
+        .otherwise(empty)
+    )
+    return (
+        F.when(i == 0, F.when(t.isNotNull(), F.array(F.lit("hashtag"))).otherwise(empty))
+        .when(i == 1, F.when(t.isNotNull(), F.array(F.lit("author"))).otherwise(empty))
+        .otherwise(token_kinds)
+    )
 
 
-def post_terms(stop_words: tuple[str, ...] | None = None) -> Column:
-    """All terms of one extended post as an array of ``(kind, term, pos)``.
+def occurrence_rows(posts: DataFrame, stop_words: tuple[str, ...] | None = None) -> DataFrame:
+    """All counted occurrences with the post time: ``kind, term, kafka_partition, msg_offset, pos, ts``.
 
-    Built per row with higher-order functions, so a single explode feeds all
-    four summaries and the text is tokenized once.
+    Each extended post is laid out as ``[first hashtag, author, token_0, token_1, ...]``
+    and exploded once; a second, tiny explode emits the kinds each element
+    counts as (a token can be both a keyword and a watched word).  Both
+    generators are code-generated, so the text is tokenized in one pass and
+    no branch re-reads the posts.  ``ts`` passes through untouched, so a
+    streaming watermark on it survives.
     """
-    empty = F.array().cast(TERM_STRUCT)
-    tokens = F.transform(split_spaces(fold_upper("full_text")), lambda t, i: F.struct(t.alias("t"), i.alias("i")))
-    keywords = F.transform(F.filter(tokens, lambda s: is_keyword(s["t"], stop_words)), lambda s: _tagged("keyword", s["t"], s["i"]))
-    watched = F.transform(F.filter(tokens, lambda s: is_watched(s["t"])), lambda s: _tagged("watchlist", s["t"], s["i"]))
-    tag = first_hashtag("hashtags")
-    return F.concat(
-        F.when(tag.isNotNull(), F.array(_tagged("hashtag", tag, F.lit(0)))).otherwise(empty),
-        F.when(F.col("screen_name").isNotNull(), F.array(_tagged("author", F.col("screen_name"), F.lit(0)))).otherwise(empty),
-        F.coalesce(keywords, empty),
-        F.coalesce(watched, empty),
+    tokens = F.coalesce(split_spaces(fold_upper("full_text")), F.array().cast(T.ArrayType(T.StringType())))
+    elements = F.concat(F.array(first_hashtag("hashtags")), F.array(F.col("screen_name")), tokens)
+    laid_out = extended_only(posts).select(
+        "kafka_partition", "msg_offset", "ts", F.posexplode(elements).alias("i", "t")
+    )
+    i, t = F.col("i"), F.col("t")
+    return laid_out.select(
+        F.explode(_kinds(i, t, stop_words)).alias("kind"),
+        t.alias("term"),
+        "kafka_partition",
+        "msg_offset",
+        F.when(i < 2, F.lit(0)).otherwise(i - 2).cast("int").alias("pos"),
+        "ts",
     )
 
 
 def term_occurrences(posts: DataFrame, stop_words: tuple[str, ...] | None = None) -> DataFrame:
     """All counted occurrences: ``kind, term, kafka_partition, msg_offset, pos, batch_ts``."""
-    return (
-        extended_only(posts)
-        .select("kafka_partition", "msg_offset", "ts", F.explode(post_terms(stop_words)).alias("o"))
-        .select(
-            F.col("o.kind").alias("kind"),
-            F.col("o.term").alias("term"),
-            "kafka_partition",
-            "msg_offset",
-            F.col("o.pos").alias("pos"),
-            batch_end("ts").alias("batch_ts"),
-        )
+    return occurrence_rows(posts, stop_words).select(
+        "kind", "term", "kafka_partition", "msg_offset", "pos", batch_end("ts").alias("batch_ts")
     )
 
 

@@ -85,14 +85,9 @@ def watchlist_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All term occurrences, exposed as SQL views and read back through SQL."""
+    """All term occurrences, registered as SQL views (one per kind and their union) and read through SQL."""
     views = TM.register_term_views(spark, posts_of(spark, tables_dir))
-    return spark.sql(
-        "SELECT kind, term, kafka_partition, msg_offset, pos, batch_ts FROM "
-        + " UNION ALL SELECT kind, term, kafka_partition, msg_offset, pos, batch_ts FROM ".join(
-            views[k] for k in ("hashtag", "keyword", "author", "watchlist")
-        )
-    )
+    return spark.sql(f"SELECT kind, term, kafka_partition, msg_offset, pos, batch_ts FROM {views['all']}")
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

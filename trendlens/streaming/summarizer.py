@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import path_exists, prepare_session, run_dir, run_suffix
 from ..functions.timegrid import ts_lit
 from ..operators.summaries import all_summaries, summaries_from_counts
-from ..operators.terms import post_terms
+from ..operators.terms import occurrence_rows
 from ..sources import catalog as C
 from ..sources.messages import RECORD_KEY, decode_posts, is_decodable, parse_payload, post_fields, reject_reason
 from ..sources.streams import read_table_stream
@@ -72,19 +72,23 @@ def quarantine_stream(messages: DataFrame) -> DataFrame:
 
 def window_counts(records: DataFrame) -> DataFrame:
     """Exact ``kind, term, batch_ts, total`` per closed five-minute window (streaming)."""
-    occ = records.where(F.col("is_extended")).select("ts", F.explode(post_terms()).alias("o"))
+    occ = occurrence_rows(records)
     return (
-        occ.groupBy(F.window("ts", BATCH_WIDTH).alias("w"), F.col("o.kind").alias("kind"), F.col("o.term").alias("term"))
+        occ.groupBy(F.window("ts", BATCH_WIDTH).alias("w"), "kind", "term")
         .agg(F.count(F.lit(1)).alias("total"))
         .select("kind", "term", F.col("w.end").alias("batch_ts"), "total")
     )
 
 
-def _already_written(spark: SparkSession, table: str, batch_id: int, dates: list) -> bool:
+def _kinds_written(spark: SparkSession, tables: dict[str, str], batch_id: int, dates: list) -> set[str]:
+    """Kinds whose table already holds rows of ``batch_id`` (one probe over all four tables)."""
     if not dates:
-        return False
-    probe = spark.table(table).where(F.col("batch_date").isin(dates) & (F.col("batch_id") == F.lit(batch_id)))
-    return probe.limit(1).count() > 0
+        return set()
+    probes = [
+        spark.table(tables[k]).where(F.col("batch_date").isin(dates) & (F.col("batch_id") == F.lit(batch_id))).select(F.lit(k).alias("kind")).limit(1)
+        for k in KINDS
+    ]
+    return {r.kind for r in reduce(DataFrame.unionByName, probes).collect()}
 
 
 def write_ranked(counts: DataFrame, batch_id: int, tables: dict[str, str]) -> None:
@@ -93,12 +97,12 @@ def write_ranked(counts: DataFrame, batch_id: int, tables: dict[str, str]) -> No
     ranked = summaries_from_counts(counts).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
     try:
         dates = [r[0] for r in ranked.select("batch_date").distinct().collect()]
+        done = _kinds_written(spark, tables, batch_id, dates)
         for kind in KINDS:
-            table = tables[kind]
-            if _already_written(spark, table, batch_id, dates):
+            if kind in done:
                 continue
             rows = ranked.where(F.col("kind") == kind).withColumnRenamed("term", TERM_COLUMN[kind]).drop("kind")
-            C.append_summary(rows, table)
+            C.append_summary(rows, tables[kind])
     finally:
         ranked.unpersist()
 
