@@ -72,3 +72,15 @@ def test_relay_cap_keeps_earliest_lines(spark):
     )
     kept = relay.cap_per_cycle(relay.qualifying(feed), cap=4).collect()
     assert sorted(r.feed_seq for r in kept) == [0, 1, 2, 3]
+
+
+def test_sliding_and_sessions_streams_equal_batch(spark, sf0001, tmp_path):
+    from trendlens.plans import explore
+    from trendlens.streaming import windows
+
+    tables = str(tmp_path / "tables")
+    _split_table(spark, sf0001, tables, "topic_messages", ["kafka_partition", "msg_offset"], 3)
+    sliding = _rows(windows.sliding_trending_hashtags_stream(spark, tables, out_dir=str(tmp_path / "sl"), max_files_per_trigger=1))
+    assert sliding == _rows(explore.sliding_trending_hashtags(spark, sf0001))
+    sess = _rows(windows.author_sessions_stream(spark, tables, out_dir=str(tmp_path / "se"), max_files_per_trigger=1))
+    assert sess == _rows(explore.author_sessions(spark, sf0001))

@@ -66,44 +66,49 @@ def pagerank(
     """``node, rank`` on a weighted graph without dangling nodes.
 
     ``rank(v) = (1 - d) / N + d * sum_u rank(u) * w(u, v) / W(u)``, solved by
-    power iteration.  Rounds are unrolled ``rounds_per_job`` at a time into one
-    plan, then checkpointed; iteration stops when the L1 change over those
-    rounds is below ``rel_tol * (1 - d) / N``, which bounds every node's
+    power iteration.  The normalized edge table is hash-partitioned by source
+    once and checkpointed, and ranks come out of each round partitioned by
+    node, so the round's join needs no shuffle: a round is one partial +
+    final aggregate.  Rounds are unrolled ``rounds_per_job`` at a time into
+    one plan, then checkpointed; iteration stops when the L1 change over
+    those rounds is below ``rel_tol * (1 - d) / N``, which bounds every node's
     relative error by about ``rel_tol`` (no rank is below ``(1 - d) / N``).
+    Every node has an edge, so every node receives a contribution each round.
 
     ``edges``: ``src, dst, w`` with both directions of each undirected edge.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_out"))
     norm = (
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
+        .repartition(parts, "src")
         .checkpoint(eager=True)
     )
-    nodes = out_w.select(F.col("src").alias("node"), "w_out").checkpoint(eager=True)
-    n = nodes.count()
+    stats = out_w.agg(F.count(F.lit(1)), F.sum("w_out")).first()
+    n, total_w = int(stats[0]), stats[1]
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
+        return out_w.select(F.col("src").alias("node"), F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
     tol = rel_tol * (1.0 - damping) / n
     # Start from the weighted-degree distribution, the walk's stationary
     # distribution without teleporting; it is close to the answer, so fewer
     # rounds are needed than from the uniform vector.
-    total_w = nodes.agg(F.sum("w_out")).first()[0]
-    ranks = nodes.select("node", (F.col("w_out") / F.lit(total_w)).alias("rank"))
-    nodes = nodes.select("node")
+    ranks = (
+        out_w.select(F.col("src").alias("node"), (F.col("w_out") / F.lit(total_w)).alias("rank"))
+        .repartition(parts, "node")
+        .checkpoint(eager=True)
+    )
     done = 0
     while done < max_rounds:
         new = ranks
         for _ in range(rounds_per_job):
-            contrib = (
+            new = (
                 norm.join(new.withColumnRenamed("node", "src"), "src")
-                .groupBy("dst")
-                .agg(F.sum(F.col("rank") * F.col("p")).alias("s"))
-            )
-            new = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank")
+                .groupBy(F.col("dst").alias("node"))
+                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank"))
             )
         new = new.checkpoint(eager=True)
         done += rounds_per_job

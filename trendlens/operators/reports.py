@@ -121,3 +121,29 @@ def ranked_top_per_group(totals: DataFrame, group: str, term: str, n: int = REPO
     """Top n terms within each group with ``rank`` 1..n."""
     w = Window.partitionBy(group).orderBy(F.desc("total"), F.asc(term))
     return totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+
+
+def top_k_per_group(
+    df: DataFrame,
+    group: str | list[str],
+    order: list,
+    k: int,
+    salt_buckets: int = 64,
+    salt_key: list[str] | None = None,
+) -> DataFrame:
+    """The first ``k`` rows of each group by ``order``, safe for one huge group.
+
+    A one-level ``row_number() <= k`` lets each map task ship ``k`` rows per
+    group, so a group spread over P map tasks lands ``k * P`` rows in one
+    task.  Here rows are first spread over ``salt_buckets`` sub-groups (by a
+    hash of ``salt_key``), each keeps its own first ``k``, and only those
+    ``salt_buckets * k`` survivors of a group meet in the final ranking.
+    The order must be total (end with a unique column) for a stable result.
+    """
+    groups = [group] if isinstance(group, str) else list(group)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_key or groups)]), F.lit(salt_buckets))
+    salted = df.withColumn("_salt", salt)
+    w1 = Window.partitionBy(*groups, "_salt").orderBy(*order)
+    first = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_salt")
+    w2 = Window.partitionBy(*groups).orderBy(*order)
+    return first.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k)

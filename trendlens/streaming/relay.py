@@ -15,18 +15,21 @@ Each micro-batch:
 3. keeps the lines that still fit under the cap and writes them to the sink
    folder ``batch_id=<id>``, replacing that folder if the batch is replayed.
 
-The per-cycle ranking is ``row_number() <= cap``, planned as a
-``WindowGroupLimit``: a burst cycle ships at most ``cap`` rows per map task.
+The per-cycle ranking is a salted two-level top-k (see
+``operators.reports.top_k_per_group``): a burst cycle's lines are first cut
+to ``cap`` per salt bucket, so the final ranking of a cycle sees at most
+``64 * cap`` rows however many map tasks the cycle spans.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import path_exists, prepare_session, run_dir
 from ..functions.timegrid import interval_start
+from ..operators.reports import top_k_per_group
 from ..sources.streams import read_table_stream
 from ..sources.tables import read_feed
 
@@ -95,14 +98,18 @@ def qualifying(feed: DataFrame) -> DataFrame:
 
 
 def cap_per_cycle(lines: DataFrame, cap: int = CYCLE_CAP, already: DataFrame | None = None) -> DataFrame:
-    """Keep the earliest lines of each cycle up to ``cap``, after ``already`` forwarded ones."""
-    w = Window.partitionBy("cycle_start").orderBy("received_at", "feed_seq")
-    ranked = lines.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
+    """Keep the earliest lines of each cycle up to ``cap``, after ``already`` forwarded ones.
+
+    The ranking is a salted two-level top-k, so a burst cycle never brings
+    more than ``64 * cap`` candidate lines into one task.
+    """
+    order = [F.col("received_at"), F.col("feed_seq")]
+    ranked = top_k_per_group(lines, "cycle_start", order, cap, salt_key=["feed_seq"])
     if already is not None:
         ranked = ranked.join(already, "cycle_start", "left").where(
-            F.col("_rn") + F.coalesce(F.col("forwarded"), F.lit(0)) <= cap
+            F.col("_r") + F.coalesce(F.col("forwarded"), F.lit(0)) <= cap
         ).drop("forwarded")
-    return ranked.drop("_rn")
+    return ranked.drop("_r")
 
 
 def _forwarded_before(spark: SparkSession, sink: str, batch_id: int, cycles: DataFrame) -> DataFrame | None:
