@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import is_watched
+from ..functions.text import fold_upper, is_watched, split_spaces
 from ..functions.timegrid import batch_end, utc_date
 from .terms import first_hashtags, authors, keyword_tokens, term_occurrences, watchlist_tokens
 
@@ -88,8 +88,6 @@ def batch_volumes(posts: DataFrame) -> DataFrame:
     One aggregate over the posts; watchlist hits are counted per post with a
     higher-order filter, so no explode or join is needed.
     """
-    from ..functions.text import fold_upper, split_spaces
-
     hits = F.size(F.filter(split_spaces(fold_upper("full_text")), lambda t: is_watched(t)))
     ext = F.col("is_extended")
     return (

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import prepare_session, run_dir
+from ..functions.timegrid import half_open
 from ..operators import reports as R
 from ..operators import summaries as S
 from ..operators import terms as TM
+from ..operators.records import dedupe_posts as _dedupe_posts
 from ..sources.messages import decode_posts as _decode_posts
-from ..sources.messages import decode_records, extended_only, quarantine_records
+from ..sources.messages import POST_COLUMNS, decode_records, extended_only, quarantine_records
 from ..sources.tables import read_topic
 
 # Anchor of the live trailing-range reports (UTC).
@@ -41,16 +43,18 @@ def records_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the topic into a posts table and set undecodable records aside.
 
-    Writes ``posts`` and ``quarantine`` (raw value included) as Parquet tables
-    under ``out_dir`` (a fresh run folder by default) and returns the posts
-    table as written.
+    Writes ``posts`` (partitioned by the UTC date of ``ts``, so later jobs
+    prune to the days they read) and ``quarantine`` (raw value included) as
+    Parquet tables under ``out_dir`` (a fresh run folder by default) and
+    returns the posts table as written.
     """
     prepare_session(spark)
     out = out_dir or run_dir(spark, "decode_posts")
     topic = read_topic(spark, tables_dir)
     quarantine_records(topic).write.mode("overwrite").parquet(f"{out}/quarantine")
-    _decode_posts(topic).write.mode("overwrite").parquet(f"{out}/posts")
-    return spark.read.parquet(f"{out}/posts")
+    posts = _decode_posts(topic).withColumn("ts_date", F.to_date("ts"))
+    posts.write.mode("overwrite").partitionBy("ts_date").parquet(f"{out}/posts")
+    return spark.read.parquet(f"{out}/posts").select(*POST_COLUMNS)
 
 
 def quarantine_corrupt_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,9 +71,7 @@ def quarantine_corrupt_messages(spark: SparkSession, tables_dir: str, out_dir: s
 
 def dedupe_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per post id: the earliest record and how many records carried it."""
-    from ..operators.records import dedupe_posts as _dedupe
-
-    return _dedupe(extended_only(posts_of(spark, tables_dir)))
+    return _dedupe_posts(extended_only(posts_of(spark, tables_dir)))
 
 
 def post_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,8 +166,7 @@ def live_hour(as_of: str = LIVE_AS_OF, lookback: dt.timedelta = R.ONE_HOUR) -> t
 
 
 def in_live_hour(posts: DataFrame, as_of: str = LIVE_AS_OF, lookback: dt.timedelta = R.ONE_HOUR) -> DataFrame:
-    from ..functions.timegrid import half_open
-
+    """Posts of the batches a trailing report at ``as_of`` covers."""
     lo, hi = live_hour(as_of, lookback)
     return posts.where(half_open("ts", lo, hi))
 

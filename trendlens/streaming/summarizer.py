@@ -107,6 +107,21 @@ def write_ranked(counts: DataFrame, batch_id: int, tables: dict[str, str]) -> No
         ranked.unpersist()
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk) unless a store is configured.
+
+    The open windows hold every distinct term of the last watermark delay;
+    on a large feed that does not fit on the executors' heaps.  The choice
+    is recorded in a new checkpoint, so it only affects queries started fresh.
+    """
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+
+
 def start_summaries(
     messages: DataFrame,
     tables: dict[str, str],
@@ -117,6 +132,7 @@ def start_summaries(
 ) -> list[StreamingQuery]:
     """Start the summarizer (and, if a path is given, the quarantine sink)."""
     trigger = trigger or {"processingTime": SUMMARY_TRIGGER}
+    use_rocksdb_state(messages.sparkSession)
     counts = window_counts(decoded_stream(messages, watermark))
     queries = [
         counts.writeStream.outputMode("append")
