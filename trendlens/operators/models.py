@@ -89,7 +89,11 @@ def keyword_topics(docs: DataFrame, k: int = 6, vocab_size: int = 5000, top_word
         [(int(t.topic), [vocab[i] for i in t.termIndices]) for t in topics],
         T.StructType([T.StructField("topic", T.IntegerType()), T.StructField("leading_words", T.ArrayType(T.StringType()))]),
     )
-    dist = model.transform(vec).select("day", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "p"))
+    # Posts whose keywords all fell outside the vocabulary get an all-zero
+    # topic distribution; they carry no topic signal and are left out.
+    theta = model.transform(vec).select("day", vector_to_array("topicDistribution").alias("theta"))
+    theta = theta.where(F.aggregate("theta", F.lit(0.0), lambda acc, x: acc + x) > F.lit(0.0))
+    dist = theta.select("day", F.posexplode("theta").alias("topic", "p"))
     shares = dist.groupBy("day", "topic").agg(F.avg("p").alias("share"), F.count(F.lit(1)).alias("posts"))
     out = shares.join(words, "topic").select("day", F.col("topic").cast("int").alias("topic"), "share", "posts", "leading_words")
     vec.unpersist()
