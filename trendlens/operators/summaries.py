@@ -20,6 +20,11 @@ from .terms import first_hashtags, authors, keyword_tokens, term_occurrences, wa
 TOP_PER_BATCH = 5
 
 
+def assign_batch(df: DataFrame, ts: str = "ts", minutes: int = 5) -> DataFrame:
+    """Stamp rows with ``batch_ts``, the end of their aligned UTC interval."""
+    return df.withColumn("batch_ts", batch_end(ts, minutes))
+
+
 def count_terms(occurrences: DataFrame, term: str, ts: str = "ts") -> DataFrame:
     """``term, total, batch_ts``: occurrences per term and five-minute batch."""
     return (

@@ -15,7 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import fold_upper, is_keyword, is_watched, split_spaces
+from ..functions.text import (
+    MIN_KEYWORD_CHARS,
+    NOISE_PREFIXES,
+    NOISE_SUFFIXES,
+    WATCHLIST,
+    fold_upper,
+    is_keyword,
+    is_watched,
+    split_spaces,
+    stop_words as default_stop_words,
+)
 from ..functions.timegrid import batch_end
 from ..sources.messages import extended_only
 
@@ -25,6 +35,16 @@ def first_hashtag(hashtags: Column | str = "hashtags") -> Column:
     return F.get(c, 0)
 
 
+def with_hashtags(posts: DataFrame) -> DataFrame:
+    """Posts that list at least one hashtag."""
+    return posts.where(F.size("hashtags") > 0)
+
+
+def post_texts(posts: DataFrame) -> DataFrame:
+    """``kafka_partition, msg_offset, full_text, ts`` of extended posts with a text."""
+    return extended_only(posts).where(F.col("full_text").isNotNull()).select("kafka_partition", "msg_offset", "full_text", "ts")
+
+
 def first_hashtags(posts: DataFrame) -> DataFrame:
     """``kafka_partition, msg_offset, hashtag, ts`` for extended posts with a first hashtag."""
     return (
@@ -57,21 +77,50 @@ def post_tokens(posts: DataFrame) -> DataFrame:
     )
 
 
+def drop_prefixed(tokens: DataFrame, prefixes: tuple[str, ...] = NOISE_PREFIXES, col: str = "token") -> DataFrame:
+    """Drop mentions, tags, links, opening quotes and HTML entities."""
+    cond = F.lit(True)
+    for p in prefixes:
+        cond = cond & ~F.col(col).startswith(p)
+    return tokens.where(cond)
+
+
+def drop_suffixed(tokens: DataFrame, suffixes: tuple[str, ...] = NOISE_SUFFIXES, col: str = "token") -> DataFrame:
+    """Drop tokens ending in a closing quote."""
+    cond = F.lit(True)
+    for sfx in suffixes:
+        cond = cond & ~F.col(col).endswith(sfx)
+    return tokens.where(cond)
+
+
+def drop_short(tokens: DataFrame, min_length: int = MIN_KEYWORD_CHARS, col: str = "token") -> DataFrame:
+    """Drop tokens shorter than ``min_length`` code points (empty ones included)."""
+    return tokens.where(F.char_length(col) >= min_length)
+
+
+def drop_stop_words(tokens: DataFrame, words: tuple[str, ...] | None = None, col: str = "token") -> DataFrame:
+    """Drop exact stop-list matches (a hash-set lookup)."""
+    return tokens.where(~F.col(col).isin(list(default_stop_words() if words is None else words)))
+
+
+def match_watchlist(tokens: DataFrame, words: tuple[str, ...] = WATCHLIST, col: str = "token") -> DataFrame:
+    """Keep tokens exactly equal to a watched word."""
+    return tokens.where(F.col(col).isin(list(words)))
+
+
 def keyword_tokens(posts: DataFrame, stop_words: tuple[str, ...] | None = None) -> DataFrame:
-    """Keyword occurrences: ``kafka_partition, msg_offset, pos, word, ts``."""
-    return (
-        post_tokens(posts)
-        .where(is_keyword(F.col("token"), stop_words))
-        .select("kafka_partition", "msg_offset", "pos", F.col("token").alias("word"), "ts")
-    )
+    """Keyword occurrences: ``kafka_partition, msg_offset, pos, word, ts``.
+
+    The four filters run cheapest first; Catalyst fuses them into one.
+    """
+    kept = drop_stop_words(drop_short(drop_suffixed(drop_prefixed(post_tokens(posts)))), stop_words)
+    return kept.select("kafka_partition", "msg_offset", "pos", F.col("token").alias("word"), "ts")
 
 
 def watchlist_tokens(posts: DataFrame) -> DataFrame:
     """Watched-word occurrences: ``kafka_partition, msg_offset, pos, keyword, ts``."""
-    return (
-        post_tokens(posts)
-        .where(is_watched(F.col("token")))
-        .select("kafka_partition", "msg_offset", "pos", F.col("token").alias("keyword"), "ts")
+    return match_watchlist(post_tokens(posts)).select(
+        "kafka_partition", "msg_offset", "pos", F.col("token").alias("keyword"), "ts"
     )
 
 
