@@ -112,11 +112,16 @@ def cap_per_cycle(lines: DataFrame, cap: int = CYCLE_CAP, already: DataFrame | N
     return ranked.drop("_r")
 
 
-def _forwarded_before(spark: SparkSession, sink: str, batch_id: int, cycles: DataFrame) -> DataFrame | None:
-    if batch_id == 0 or not path_exists(spark, sink):
+def _forwarded_before(spark: SparkSession, sink: str, batch_id: int, cycles: list) -> DataFrame | None:
+    """Lines of ``cycles`` that earlier micro-batches forwarded, counted per cycle.
+
+    ``cycles`` is a literal list (a micro-batch spans few cycles), so the
+    filter reaches the Parquet reader and files of other cycles are skipped
+    by their statistics instead of being read.
+    """
+    if batch_id == 0 or not cycles or not path_exists(spark, sink):
         return None
-    out = spark.read.parquet(sink)
-    prior = out.where(F.col("batch_id") < batch_id).join(cycles, "cycle_start", "left_semi")
+    prior = spark.read.parquet(sink).where((F.col("batch_id") < batch_id) & F.col("cycle_start").isin(cycles))
     return prior.groupBy("cycle_start").agg(F.count(F.lit(1)).alias("forwarded"))
 
 
@@ -125,7 +130,7 @@ def relay_batch(batch: DataFrame, batch_id: int, sink: str, cap: int = CYCLE_CAP
     spark = batch.sparkSession
     lines = qualifying(batch).persist()
     try:
-        cycles = lines.select("cycle_start").distinct()
+        cycles = [r[0] for r in lines.select("cycle_start").distinct().collect()]
         already = _forwarded_before(spark, sink, batch_id, cycles)
         out = cap_per_cycle(lines, cap, already).select("feed_seq", "cycle_start", "post_id", "value")
         out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
