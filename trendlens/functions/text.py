@@ -91,10 +91,12 @@ def split_white_space(text: Column | str) -> Column:
 
 
 def strip_edge_punctuation(token: Column | str) -> Column:
+    """Remove leading and trailing Unicode punctuation (category P*)."""
     return F.regexp_replace(_col(token), EDGE_PUNCTUATION, "")
 
 
 def loose_noise(token: Column | str) -> Column:
+    """True for mentions, tags, links and entities in the punctuation-aware rule."""
     t = _col(token)
     cond = F.lit(False)
     for p in LOOSE_NOISE_PREFIXES:

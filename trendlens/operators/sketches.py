@@ -90,6 +90,7 @@ def lag_quantiles(df: DataFrame, group: str, lag: str, accuracy: int = 10_000) -
 
 
 def new_seed() -> int:
+    """A fresh random seed for one sampling run."""
     return random.SystemRandom().randrange(1, 2**31 - 1)
 
 

@@ -75,14 +75,17 @@ def dedupe_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upper-cased, space-split tokens of extended posts, one row per token (empty ones included)."""
     return TM.post_tokens(posts_of(spark, tables_dir))
 
 
 def keyword_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of extended posts that count as keywords (noise, short tokens and stop words dropped)."""
     return TM.keyword_tokens(posts_of(spark, tables_dir))
 
 
 def watchlist_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of extended posts equal to one of the seven watched words."""
     return TM.watchlist_tokens(posts_of(spark, tables_dir))
 
 
@@ -93,26 +96,32 @@ def term_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact occurrences of every term of every kind per five-minute batch, with no top-k cut."""
     return S.term_counts(posts_of(spark, tables_dir)).select("kind", "term", "batch_ts", "total")
 
 
 def batch_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: posts, extended posts, tagged posts and watchlist hits."""
     return S.batch_volumes(posts_of(spark, tables_dir))
 
 
 def hashtag_summary(spark: SparkSession, tables_dir: str, k: int = S.TOP_PER_BATCH) -> DataFrame:
+    """The five most frequent first hashtags of extended posts per five-minute batch."""
     return S.hashtag_summary(posts_of(spark, tables_dir), k)
 
 
 def keyword_summary(spark: SparkSession, tables_dir: str, k: int = S.TOP_PER_BATCH) -> DataFrame:
+    """The five most frequent keywords of extended posts per five-minute batch."""
     return S.keyword_summary(posts_of(spark, tables_dir), k)
 
 
 def author_summary(spark: SparkSession, tables_dir: str, k: int = S.TOP_PER_BATCH) -> DataFrame:
+    """The five authors with the most extended posts per five-minute batch."""
     return S.author_summary(posts_of(spark, tables_dir), k)
 
 
 def watchlist_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every watched word seen in each five-minute batch."""
     return S.watchlist_summary(posts_of(spark, tables_dir))
 
 

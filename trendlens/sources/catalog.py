@@ -18,10 +18,12 @@ PARTITION_OVERWRITE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def summary_table_name(database: str, kind: str) -> str:
+    """Qualified name of a kind's summary table."""
     return f"{database}.{HISTORY_TABLE[kind]}"
 
 
 def summary_columns(kind: str) -> list[str]:
+    """Columns of a kind's summary table, partition column last."""
     return [TERM_COLUMN[kind], "total", "batch_ts", "batch_id", "batch_date"]
 
 
@@ -44,6 +46,7 @@ def ensure_summary_table(spark: SparkSession, database: str, kind: str) -> str:
 
 
 def ensure_summary_tables(spark: SparkSession, database: str) -> dict[str, str]:
+    """Create the database and the four summary tables if missing; returns their names by kind."""
     ensure_database(spark, database)
     return {k: ensure_summary_table(spark, database, k) for k in KINDS}
 
@@ -74,4 +77,5 @@ def replace_table(df: DataFrame, table: str) -> None:
 
 
 def read_summary(spark: SparkSession, table: str) -> DataFrame:
+    """A stored summary table, read by name."""
     return spark.table(table)

@@ -74,6 +74,7 @@ def is_decodable(parsed: Column, value: Column) -> Column:
 
 
 def reject_reason(parsed: Column, value: Column) -> Column:
+    """``null_value`` or ``invalid_json`` for a record that does not decode, else null."""
     return F.when(value.isNull(), F.lit("null_value")).when(~is_decodable(parsed, value), F.lit("invalid_json"))
 
 

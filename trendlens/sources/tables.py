@@ -32,10 +32,12 @@ TERM_COLUMN = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the landed table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A landed Parquet table."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 

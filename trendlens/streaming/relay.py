@@ -47,10 +47,12 @@ LINE_SCHEMA = T.StructType(
 
 
 def parse_line(line: Column) -> Column:
+    """A feed line parsed just enough to classify it."""
     return F.from_json(line, LINE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
 
 
 def is_object(line: Column) -> Column:
+    """True when a line is a well-formed JSON object."""
     p = parse_line(line)
     return (line != F.lit("")) & p.isNotNull() & p["_corrupt_record"].isNull()
 

@@ -192,6 +192,7 @@ def open_windows(messages: DataFrame, watermark_at: dt.datetime | None) -> DataF
 
 
 def read_summary_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """The four summary tables as one relation ``kind, term, total, batch_ts, batch_date``."""
     parts = [tag_history(spark.table(tables[k]), k, with_batch_id=False) for k in KINDS]
     return reduce(DataFrame.unionByName, parts)
 
