@@ -1,8 +1,10 @@
 """Report CSV files: headerless UTF-8, LF line ends, largest first.
 
 Terms can hold commas, quotes, newlines and edge spaces, so every field is
-quoted, quotes are doubled, and white space is never trimmed.  Reading back
-with the same options (and ``multiLine``) returns the rows unchanged.
+quoted, quotes are doubled, and white space is never trimmed.  A null is
+written as the conventional ``\\N`` marker, so an empty string stays an empty
+string.  Reading back with the same options (and ``multiLine``) returns the
+rows unchanged.
 """
 
 from __future__ import annotations
@@ -10,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Marker written for a null field.
+NULL_MARKER = "\\N"
+
 WRITE_OPTIONS = {
     "header": "false",
     "quote": '"',
@@ -19,6 +24,8 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
     "encoding": "UTF-8",
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
 }
 
 READ_OPTIONS = {
@@ -29,6 +36,8 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
 }
 
 
