@@ -57,14 +57,26 @@ def heavy_hitters(
     )
 
 
-def approx_top_verified(occurrences: DataFrame, term: str, n: int = 10, candidates: int = 100, tracked: int = 100_000) -> DataFrame:
-    """Top n terms: a frequent-items sketch proposes candidates, one filtered pass counts them.
-
-    The candidate list has at most ``candidates`` entries, a proven bound, so
-    it is broadcast to the counting pass; only occurrences of candidates are
-    aggregated.  Output: ``term, est_total``.
+def approx_top_verified(
+    occurrences: DataFrame,
+    term: str,
+    n: int = 10,
+    candidates: int = 100,
+    tracked: int = 10_000,
+    buckets: int = 32,
+) -> DataFrame:
+    """Top n terms: frequent-items sketches propose candidates, one filtered pass counts them.
+
+    Terms are split into ``buckets`` by a hash of the term, and each bucket
+    keeps its own sketch, so the sketches cover disjoint vocabularies and are
+    merged in parallel rather than in one task.  Any term among the overall
+    top ``candidates`` is among its bucket's top ``candidates``, so the union
+    of the buckets' lists (at most ``buckets * candidates`` terms, a proven
+    bound) is broadcast to the counting pass; only occurrences of candidates
+    are aggregated.  Output: ``term, est_total``.
     """
-    sketch = occurrences.agg(F.expr(f"approx_top_k(`{term}`, {candidates}, {tracked})").alias("top"))
+    bucket = F.pmod(F.xxhash64(F.col(term)), F.lit(buckets)).alias("_bucket")
+    sketch = occurrences.groupBy(bucket).agg(F.expr(f"approx_top_k(`{term}`, {candidates}, {tracked})").alias("top"))
     cand = sketch.select(F.explode("top").alias("t")).select(F.col("t.item").alias(term))
     counted = (
         occurrences.join(F.broadcast(cand), term, "left_semi")
