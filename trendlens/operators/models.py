@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..config import ensure_checkpoint_dir
 from ..functions.text import fold_upper, is_keyword, split_spaces
 from ..functions.timegrid import interval_start, ts_lit
 from ..sources.messages import extended_only
@@ -45,12 +46,16 @@ def keyword_themes(docs: DataFrame, k: int = 8, vocab_size: int = 5000, top_word
     Output per cluster and leading word: ``cluster, posts, share, word_rank, word, weight``.
     """
     spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    docs = docs.persist()
     cv = CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab_size, minDF=2.0).fit(docs)
     tf = cv.transform(docs)
     idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf)
     feats = Normalizer(inputCol="tfidf", outputCol="features").transform(idf.transform(tf)).select("features").persist()
+    docs.unpersist()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
-    sizes = model.transform(feats).groupBy("cluster").agg(F.count(F.lit(1)).alias("posts"))
+    sizes = model.transform(feats).groupBy("cluster").agg(F.count(F.lit(1)).alias("posts")).checkpoint(eager=True)
+    feats.unpersist()
     total = sizes.agg(F.sum("posts")).first()[0] or 1
     rows = []
     for c, center in enumerate(model.clusterCenters()):
@@ -70,7 +75,6 @@ def keyword_themes(docs: DataFrame, k: int = 8, vocab_size: int = 5000, top_word
             "weight",
         )
     )
-    feats.unpersist()
     return out
 
 
@@ -80,8 +84,11 @@ def keyword_topics(docs: DataFrame, k: int = 6, vocab_size: int = 5000, top_word
     Output: ``day, topic, share, posts, leading_words``.
     """
     spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    docs = docs.persist()
     cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2.0).fit(docs)
     vec = cv.transform(docs).select(F.to_date("ts").alias("day"), "features").persist()
+    docs.unpersist()
     model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(vec)
     vocab = list(cv.vocabulary)
     topics = model.describeTopics(top_words).collect()
@@ -94,7 +101,7 @@ def keyword_topics(docs: DataFrame, k: int = 6, vocab_size: int = 5000, top_word
     theta = model.transform(vec).select("day", vector_to_array("topicDistribution").alias("theta"))
     theta = theta.where(F.aggregate("theta", F.lit(0.0), lambda acc, x: acc + x) > F.lit(0.0))
     dist = theta.select("day", F.posexplode("theta").alias("topic", "p"))
-    shares = dist.groupBy("day", "topic").agg(F.avg("p").alias("share"), F.count(F.lit(1)).alias("posts"))
+    shares = dist.groupBy("day", "topic").agg(F.avg("p").alias("share"), F.count(F.lit(1)).alias("posts")).checkpoint(eager=True)
     out = shares.join(words, "topic").select("day", F.col("topic").cast("int").alias("topic"), "share", "posts", "leading_words")
     vec.unpersist()
     return out
@@ -157,6 +164,7 @@ def forecast_next_hour(series: DataFrame, as_of: dt.datetime, hot: int = 20) ->
     24 hours get a forecast row.  Output:
     ``hashtag, hour_start, forecast, last_hour, last_day``.
     """
+    ensure_checkpoint_dir(series.sparkSession)
     past = series.where(F.col("hour_start") < ts_lit(as_of))
     recent = past.where(F.col("hour_start") >= ts_lit(as_of - dt.timedelta(hours=24)))
     top = (
@@ -172,15 +180,24 @@ def forecast_next_hour(series: DataFrame, as_of: dt.datetime, hot: int = 20) ->
     cand = past.select("hashtag", F.explode(follow).alias("hour_start")).where(F.col("hour_start") < ts_lit(as_of)).distinct()
     dense = cand.join(past, ["hashtag", "hour_start"], "left").select("hashtag", "hour_start", F.coalesce("n", F.lit(0)).alias("n"))
     target = top.select("hashtag", ts_lit(as_of).alias("hour_start"), F.lit(None).cast("long").alias("n"))
-    feats = with_features(dense.unionByName(target))
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    train = assembler.transform(feats.where(F.col("label").isNotNull()))
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1).fit(train)
-    to_score = assembler.transform(feats.where(F.col("label").isNull()))
-    scored = model.transform(to_score).select(
-        "hashtag", "hour_start", F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast"), F.col("lag1").cast("long").alias("last_hour")
-    )
-    return scored.join(top, "hashtag").select("hashtag", "hour_start", "forecast", "last_hour", F.col("last_day").cast("long"))
+    # The feature rows (one per hashtag and hour) are small aggregates; they
+    # are kept for the regression's passes instead of re-decoding the topic.
+    feats = with_features(dense.unionByName(target)).persist()
+    try:
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        train = assembler.transform(feats.where(F.col("label").isNotNull()))
+        model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1).fit(train)
+        to_score = assembler.transform(feats.where(F.col("label").isNull()))
+        scored = model.transform(to_score).select(
+            "hashtag",
+            "hour_start",
+            F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast"),
+            F.col("lag1").cast("long").alias("last_hour"),
+        )
+        out = scored.join(top, "hashtag").select("hashtag", "hour_start", "forecast", "last_hour", F.col("last_day").cast("long"))
+        return out.checkpoint(eager=True)
+    finally:
+        feats.unpersist()
 
 
 def bot_scores(posts: DataFrame, block_minutes: int = 10) -> DataFrame:
