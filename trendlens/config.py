@@ -61,3 +61,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def write_batch_once(df, folder: str) -> bool:
+    """Write a micro-batch's rows to ``folder`` unless a committed write is already there.
+
+    A replayed micro-batch finds the ``_SUCCESS`` marker of its earlier,
+    completed write and leaves it as it is, so nothing is written twice and
+    nothing is deleted.  Returns whether rows were written.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, f"{folder}/_SUCCESS"):
+        return False
+    df.write.mode("append").parquet(folder)
+    return True

@@ -51,9 +51,9 @@ def decode_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     prepare_session(spark)
     out = out_dir or run_dir(spark, "decode_posts")
     topic = read_topic(spark, tables_dir)
-    quarantine_records(topic).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantine_records(topic).write.mode("errorifexists").parquet(f"{out}/quarantine")
     posts = _decode_posts(topic).withColumn("ts_date", F.to_date("ts"))
-    posts.write.mode("overwrite").partitionBy("ts_date").parquet(f"{out}/posts")
+    posts.write.mode("errorifexists").partitionBy("ts_date").parquet(f"{out}/posts")
     return spark.read.parquet(f"{out}/posts").select(*POST_COLUMNS)
 
 
@@ -65,7 +65,7 @@ def quarantine_corrupt_messages(spark: SparkSession, tables_dir: str, out_dir: s
     """
     prepare_session(spark)
     out = out_dir or run_dir(spark, "quarantine")
-    quarantine_records(read_topic(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    quarantine_records(read_topic(spark, tables_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("kafka_partition", "msg_offset", "arrived_at", "reason")
 
 

@@ -13,7 +13,8 @@ Each micro-batch:
 2. reads how many lines of those cycles earlier micro-batches forwarded
    (from the sink itself, so sink and counter can never disagree),
 3. keeps the lines that still fit under the cap and writes them to the sink
-   folder ``batch_id=<id>``, replacing that folder if the batch is replayed.
+   folder ``batch_id=<id>``; a replayed batch finds that folder committed and
+   writes nothing.
 
 The per-cycle ranking is a salted two-level top-k (see
 ``operators.reports.top_k_per_group``): a burst cycle's lines are first cut
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import path_exists, prepare_session, run_dir
+from ..config import path_exists, prepare_session, run_dir, write_batch_once
 from ..functions.timegrid import interval_start
 from ..operators.reports import top_k_per_group
 from ..sources.streams import read_table_stream
@@ -135,7 +136,7 @@ def relay_batch(batch: DataFrame, batch_id: int, sink: str, cap: int = CYCLE_CAP
         cycles = [r[0] for r in lines.select("cycle_start").distinct().collect()]
         already = _forwarded_before(spark, sink, batch_id, cycles)
         out = cap_per_cycle(lines, cap, already).select("feed_seq", "cycle_start", "post_id", "value")
-        out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write_batch_once(out, f"{sink}/batch_id={batch_id}")
     finally:
         lines.unpersist()
 

@@ -11,9 +11,9 @@ window or session is emitted once, when the watermark says it is complete:
   the gap so that a post exactly ten minutes after the previous one stays in
   the session, as in the batch job (timestamps have microsecond precision).
 
-Results go to a Parquet folder with one sub-folder per micro-batch id, which a
-replayed micro-batch overwrites, so reruns neither lose nor double rows.  A
-bounded run returns the stored rows plus the windows or sessions the final
+Results go to a Parquet folder with one sub-folder per micro-batch id; a
+replayed micro-batch finds its committed folder and writes nothing, so reruns
+neither lose nor double rows.  A bounded run returns the stored rows plus the windows or sessions the final
 watermark has not closed, computed from the same records by the batch jobs.
 """
 
@@ -24,7 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import path_exists, prepare_session, run_dir
+from ..config import path_exists, prepare_session, run_dir, write_batch_once
 from ..functions.timegrid import ts_lit
 from ..operators.hashtags import hashtag_batch_counts, sliding_top
 from ..operators.reports import ranked_top_per_group
@@ -40,10 +40,10 @@ GAP = dt.timedelta(minutes=10)
 
 
 def _write_batch(df: DataFrame, batch_id: int, sink: str) -> None:
-    df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    write_batch_once(df, f"{sink}/batch_id={batch_id}")
 
 
-def _run(stream: DataFrame, sink: str, checkpoint: str, per_batch, max_files_per_trigger: int | None = None) -> None:
+def _run(stream: DataFrame, sink: str, checkpoint: str, per_batch) -> None:
     q = (
         stream.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
