@@ -13,8 +13,9 @@ window or session is emitted once, when the watermark says it is complete:
 
 Results go to a Parquet folder with one sub-folder per micro-batch id; a
 replayed micro-batch finds its committed folder and writes nothing, so reruns
-neither lose nor double rows.  A bounded run returns the stored rows plus the windows or sessions the final
-watermark has not closed, computed from the same records by the batch jobs.
+neither lose nor double rows.  A bounded run returns the stored rows plus the
+windows or sessions the final watermark has not closed, computed from the same
+records by the batch jobs.
 """
 
 from __future__ import annotations
