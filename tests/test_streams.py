@@ -34,6 +34,11 @@ def test_summaries_stream_equals_batch_in_many_triggers(spark, sf0001, tmp_path)
     assert first == expected
     again = _rows(summarizer.stream_summaries(spark, tables, database=db, checkpoint=ckpt, max_files_per_trigger=1))
     assert again == expected
+    from trendlens.sources.messages import quarantine_records
+
+    quarantined = spark.read.parquet(f"{ckpt}/quarantined").select("kafka_partition", "msg_offset", "reason")
+    batch_bad = quarantine_records(read_topic(spark, sf0001)).select("kafka_partition", "msg_offset", "reason")
+    assert _rows(quarantined) == _rows(batch_bad)
 
 
 def test_replayed_batch_writes_nothing(spark, tmp_path):

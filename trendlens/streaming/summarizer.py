@@ -59,14 +59,19 @@ def decoded_stream(messages: DataFrame, watermark: str = DEFAULT_WATERMARK) -> D
     )
 
 
-def quarantine_stream(messages: DataFrame) -> DataFrame:
-    """Undecodable records of the post topic with their reason and raw value."""
+def quarantine_stream(messages: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+    """Distinct undecodable records of the post topic with their reason and raw value.
+
+    Redelivered copies are dropped within the watermark, like decoded records.
+    """
     value = F.col("value")
     parsed = parse_payload(value)
     return (
         messages.where(F.col("topic") == POST_TOPIC)
         .select(*RECORD_KEY, "arrived_at", reject_reason(parsed, value).alias("reason"), value)
         .where(F.col("reason").isNotNull())
+        .withWatermark("arrived_at", watermark)
+        .dropDuplicatesWithinWatermark(list(RECORD_KEY))
     )
 
 
@@ -143,7 +148,7 @@ def start_summaries(
     ]
     if quarantine_path:
         queries.append(
-            quarantine_stream(messages)
+            quarantine_stream(messages, watermark)
             .writeStream.format("parquet")
             .option("path", quarantine_path)
             .option("checkpointLocation", f"{checkpoint}/quarantine")
