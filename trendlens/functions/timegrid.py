@@ -88,4 +88,5 @@ def date_range_filter(date_col: Column | str, lo: dt.datetime, hi: dt.datetime)
 
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, independent of the session zone."""
-    return F.to_date(F.timestamp_micros(F.unix_micros(_col(ts))))
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400 * MICROS_PER_SECOND)).cast("int")
+    return F.date_from_unix_date(days)

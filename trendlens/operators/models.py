@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..config import ensure_checkpoint_dir
 from ..functions.text import fold_upper, is_keyword, split_spaces
-from ..functions.timegrid import interval_start, ts_lit
+from ..functions.timegrid import interval_start, ts_lit, utc_date
 from ..sources.messages import extended_only
 
 HOUR = 3600
@@ -87,7 +87,7 @@ def keyword_topics(docs: DataFrame, k: int = 6, vocab_size: int = 5000, top_word
     ensure_checkpoint_dir(spark)
     docs = docs.persist()
     cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2.0).fit(docs)
-    vec = cv.transform(docs).select(F.to_date("ts").alias("day"), "features").persist()
+    vec = cv.transform(docs).select(utc_date("ts").alias("day"), "features").persist()
     docs.unpersist()
     model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(vec)
     vocab = list(cv.vocabulary)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import prepare_session, run_dir
-from ..functions.timegrid import half_open
+from ..functions.timegrid import half_open, utc_date
 from ..operators import reports as R
 from ..operators import summaries as S
 from ..operators import terms as TM
@@ -52,7 +52,7 @@ def decode_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     out = out_dir or run_dir(spark, "decode_posts")
     topic = read_topic(spark, tables_dir)
     quarantine_records(topic).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    posts = _decode_posts(topic).withColumn("ts_date", F.to_date("ts"))
+    posts = _decode_posts(topic).withColumn("ts_date", utc_date("ts"))
     posts.write.mode("errorifexists").partitionBy("ts_date").parquet(f"{out}/posts")
     return spark.read.parquet(f"{out}/posts").select(*POST_COLUMNS)
 
