@@ -141,7 +141,8 @@ FEATURES = ("lag1", "lag2", "lag3", "lag24", "mean6", "hour_sin", "hour_cos")
 
 def with_features(series: DataFrame) -> DataFrame:
     """Lagged counts of the same hashtag (missing hours count 0) and the hour of day."""
-    hod = F.hour("hour_start").cast("double") * F.lit(2.0 * 3.141592653589793 / 24.0)
+    utc_hour = F.pmod(F.floor(F.unix_seconds("hour_start") / F.lit(HOUR)), F.lit(24))
+    hod = utc_hour.cast("double") * F.lit(2.0 * 3.141592653589793 / 24.0)
     return series.select(
         "hashtag",
         "hour_start",
