@@ -32,6 +32,8 @@ COUNTERS = 1 << 20
 SHORT = 12  #: sets in an index list of which all pairs are taken
 LIST_SPLIT = 20  #: an index list is dealt to several tasks if its shingle occurs more than 2**20 times
 POSTINGS_PER_TASK = 1_500_000
+BINS, FULL = 256, 255
+FARTHEST = 0.2 + 1e-9  #: Jaccard distance of linked sets, with room for rounding
 _BLOCKS = 64
 
 
@@ -56,10 +58,11 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return counts.reshape(-1)
 
 
-def ordered_sets(piece: pa.RecordBatch, frequency: np.ndarray) -> list[np.ndarray]:
-    """The shingle set of each text as sorted numbers: five bits for the frequency, then the hash."""
-    found, firsts = shingles(words(*text_bytes(piece.column("text"))))
-    keys = (frequency[(found & np.uint64(COUNTERS - 1)).astype(np.int64)] << np.uint64(58)) | (found >> np.uint64(6))
+def found_sets(texts: pa.Array, frequency: np.ndarray | None = None) -> list[np.ndarray]:
+    """The shingle set of each text as sorted numbers: hashes, led by six bits for the shingle's ``frequency`` if given."""
+    keys, firsts = shingles(words(*text_bytes(texts)))
+    if frequency is not None:
+        keys = (frequency[(keys & np.uint64(COUNTERS - 1)).astype(np.int64)] << np.uint64(58)) | (keys >> np.uint64(6))
     return [np.unique(keys[a:b]) for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True)]
 
 
@@ -68,12 +71,26 @@ def set_name(keys: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(keys.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def describe_sets(docs: DataFrame, frequency: Broadcast) -> DataFrame:
+    """``doc_id, n_shingles, node, bins`` for each row: ``bins`` counts the set's shingles by their last eight bits."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            sets = found_sets(piece.column("text"), frequency.value)
+            bins = [np.minimum(np.bincount((x & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS), FULL).astype(np.uint8).tobytes() for x in sets]
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("doc_id").cast(pa.int64()), pa.array([len(x) for x in sets], pa.int64()), pa.array([set_name(x) for x in sets], pa.int64()), pa.array(bins, pa.binary())],
+                ["doc_id", "n_shingles", "node", "bins"],
+            )
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, node bigint, bins binary")
+
+
 def index_sets(docs: DataFrame, frequency: Broadcast, buckets: int) -> DataFrame:
-    """Documents (``doc_id, n_shingles, node``) and, in rows with a ``bucket``, their postings.
+    """``bucket, postings``: the index from shingle to sets, in parts.
 
     Every task posts a set once, however many of its documents have it.
     """
-    kinds = (("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("bucket", pa.int64()), ("postings", pa.binary()))
 
     def blocks(parts: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
         """One row for each bucket with the posted (shingle, set, size, position)."""
@@ -90,19 +107,14 @@ def index_sets(docs: DataFrame, frequency: Broadcast, buckets: int) -> DataFrame
         rows, bucket = rows[order], bucket[order]
         cuts = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(rows)]
         packed = [rows[a:b, :2].tobytes() + rows[a:b, 2:].astype(np.int32).tobytes() for a, b in zip(cuts, cuts[1:])]
-        none = pa.nulls(len(packed), pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, none, pa.array(bucket[cuts[:-1]]), pa.array(packed, pa.binary())], [k for k, _ in kinds])
+        return pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]]), pa.array(packed, pa.binary())], ["bucket", "postings"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         posted: set[int] = set()
         waiting, size = [], 0
         for piece in pieces(batches):
-            sets = ordered_sets(piece, frequency.value)
+            sets = found_sets(piece.column("text"), frequency.value)
             names = [set_name(keys) for keys in sets]
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id").cast(pa.int64()), pa.array([len(x) for x in sets], pa.int64()), pa.array(names, pa.int64()), pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.binary())],
-                [k for k, _ in kinds],
-            )
             for keys, name in zip(sets, names, strict=True):
                 if len(keys) and name not in posted:
                     posted.add(name)
@@ -114,7 +126,7 @@ def index_sets(docs: DataFrame, frequency: Broadcast, buckets: int) -> DataFrame
         if waiting:
             yield blocks(waiting)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, node bigint, bucket bigint, postings binary")
+    return docs.select("text").mapInArrow(run, "bucket bigint, postings binary")
 
 
 def match_lists(found: pa.Table) -> pa.Table:
@@ -155,15 +167,40 @@ def match_lists(found: pa.Table) -> pa.Table:
     )
 
 
-def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, near, distance`` for distinct ``pairs``: whether the sets are linked, and their Jaccard distance."""
-    one, two = (sets.select(F.col("node").alias(x), F.col("keys").alias(f"keys_{x}")) for x in "ab")
-    both = F.size(F.array_intersect("keys_a", "keys_b"))
-    either = F.size("keys_a") + F.size("keys_b") - F.col("both")
-    return (
-        pairs.join(two, "b").join(one, "a").select("a", "b", both.alias("both"), "keys_a", "keys_b")
-        .select("a", "b", (100 * F.col("both") >= 80 * either).alias("near"), (1 - F.col("both") / either).alias("distance"))
-    )
+def bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``a, b, least`` for each pair: a distance that theirs cannot be below.
+
+    Sets share at most the smaller count of each bin.  This rules out most pairs without a look at their texts.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint8).reshape(-1, BINS) for x in ("bins_a", "bins_b"))
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            both = np.minimum(one, two).sum(axis=1, dtype=np.int64)
+            full = (one == FULL).any(axis=1) | (two == FULL).any(axis=1)
+            least = np.where(full, 0, 1 - both / np.maximum(sizes - both, 1))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(least)], ["a", "b", "least"])
+
+    one, two = (nodes.select(F.col("node").alias(x), F.col("bins").alias(f"bins_{x}"), F.col("n_shingles").alias(f"size_{x}")) for x in "ab")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "bins_a", "bins_b", "size_a", "size_b").mapInArrow(run, "a bigint, b bigint, least double")
+
+
+def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a, b, near, distance`` for distinct ``pairs`` of sets: whether they are linked, and their Jaccard distance.
+
+    The sets are made anew from their ``texts``, which take less room on the way than their shingles.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            one, two = (found_sets(piece.column(name)) for name in ("text", "other"))
+            both = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, two, strict=True)])
+            either = np.array([len(x) + len(y) for x, y in zip(one, two, strict=True)]) - both
+            yield pa.RecordBatch.from_arrays([piece.column("a"), piece.column("b"), pa.array(100 * both >= 80 * either), pa.array(1 - both / either)], ["a", "b", "near", "distance"])
+
+    one, two = texts.select(F.col("node").alias("a"), "text"), texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
+    return pairs.join(two, "b").join(one, "a").select("a", "b", "text", "other").mapInArrow(run, "a bigint, b bigint, near boolean, distance double")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -178,39 +215,53 @@ def near_copies(docs: DataFrame) -> DataFrame:
     counts = shingle_counts(docs)
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counts.sum()) // 5 // POSTINGS_PER_TASK)
     frequency = spark.sparkContext.broadcast(np.ceil(np.log2(counts + 1)).astype(np.uint64))
-    index = saved(index_sets(docs, frequency, buckets), "shingle_index")
-    rows = index.where("bucket is null").select("doc_id", "n_shingles", "node")
-    matched = saved(index.where("bucket is not null").select("bucket", "postings").groupBy("bucket").applyInArrow(match_lists, "token bigint, a bigint, b bigint"), "shingle_matches")
+    rows = saved(describe_sets(docs, frequency), "shingle_sets")
+    first = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"), F.min("bins").alias("bins"))
+    first = saved(first, "distinct_sets")
+    matched = saved(index_sets(docs, frequency, buckets).groupBy("bucket").applyInArrow(match_lists, "token bigint, a bigint, b bigint"), "shingle_matches")
     members = matched.where("token is not null").select("token", F.col("a").alias("node"))
     pivots = members.groupBy("token").agg(F.min("node").alias("pivot"))
     starred = members.join(pivots, "token").where("node != pivot")
-    pairs = saved(
-        matched.where("token is null").select("a", "b").union(starred.select(F.col("pivot").alias("a"), F.col("node").alias("b"))).distinct(), "near_pairs"
-    )
+    pairs = matched.where("token is null").select("a", "b").union(starred.select(F.col("pivot").alias("a"), F.col("node").alias("b"))).distinct()
+    bounded = saved(bound(pairs, first), "near_pairs")
+    pairs = bounded.where(F.col("least") <= FARTHEST).select("a", "b")
 
-    def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            found = ordered_sets(piece, frequency.value)
-            yield pa.RecordBatch.from_arrays([pa.array([set_name(x) for x in found], pa.int64()), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["node", "keys"])
+            names = [set_name(x) for x in found_sets(piece.column("text"), frequency.value)]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), piece.column("text")], ["node", "text"])
+
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        """``node, text`` of the sets in ``pairs``."""
+        wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node").join(first, "node").select(F.col("first_id").alias("doc_id")).distinct()
+        found = docs.select("doc_id", "text").join(wanted, "doc_id").select("text").mapInArrow(name, "node bigint, text string")
+        return saved(found.groupBy("node").agg(F.min("text").alias("text")), "near_texts")
 
-    first = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node").join(first, "node").select(F.col("first_id").alias("doc_id")).distinct()
-    sets = saved(docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(keys, "node bigint, keys array<bigint>"), "near_sets").dropDuplicates(["node"])
-    compared = saved(compare(pairs, sets), "near_compared")
+    compared = saved(compare(pairs, texts_of(pairs)), "near_compared")
     links = compared.where("near").select("a", "b")
     known = components(links)
 
     # members of long lists that their pivot does not link may still be linked with one another
-    star = starred.join(compared.select(F.col("a").alias("pivot"), F.col("b").alias("node"), "near", "distance"), ["pivot", "node"]).join(known, "node", "left")
-    star = saved(star.select("token", "node", "near", "distance", F.coalesce("component", "node").alias("component")), "near_lists")
-    outside = star.where("not near").select("token", *(F.col(x).alias(f"other_{x}") for x in ("node", "distance", "component", "near")))
+    star = starred.join(bounded.select(F.col("a").alias("pivot"), F.col("b").alias("node"), "least"), ["pivot", "node"])
+    star = star.join(compared.select(F.col("a").alias("pivot"), F.col("b").alias("node"), "near", "distance"), ["pivot", "node"], "left").join(known, "node", "left")
+    star = saved(
+        star.select(
+            "token", "node", F.coalesce("near", F.lit(False)).alias("near"), F.coalesce("distance", "least").alias("least"), F.coalesce("distance", F.lit(1)).alias("most"), F.coalesce("component", "node").alias("component")
+        ),
+        "near_lists",
+    )
+    outside = star.where("not near").select("token", *(F.col(x).alias(f"other_{x}") for x in ("node", "least", "most", "component")))
     rest = (
         star.join(outside, "token")
-        .where("component != other_component and abs(distance - other_distance) <= 0.2000001 and (near or node < other_node)")
+        .where("component != other_component and (near or node < other_node)")
+        .where((F.col("least") - F.col("other_most") <= FARTHEST) & (F.col("other_least") - F.col("most") <= FARTHEST))
         .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
         .distinct()
     )
-    more = saved(compare(rest, sets).where("near").select("a", "b"), "near_links")
+    rest = saved(bound(rest, first).where(F.col("least") <= FARTHEST).select("a", "b"), "near_rest")
+    more = links.limit(0)
+    if not rest.isEmpty():
+        more = saved(compare(rest, texts_of(rest)).where("near").select("a", "b"), "near_links")
     if not more.isEmpty():
         known = components(links.union(more))
 

@@ -20,7 +20,7 @@ from trendlens.llm.languages import fold
 from trendlens.llm.texts import LETTER_CODES, Words, mixed, pieces, text_bytes, words
 from trendlens.sources.tables import read_table
 
-PER_CLASS = 2_500  #: labelled documents of each class that are learned from, at most
+PER_CLASS = 2_500  #: labelled documents of each class that are learned from, about
 SLOTS = 1 << 20  #: weights; words share one if their hashes do
 SEEN_IN, SEEN_SHARE = 3, 0.01  #: toxic documents that a word must occur in to be learned, at least and as a share
 STEPS, RATE, SPARSITY = 200, 0.1, 1e-4
@@ -103,15 +103,16 @@ def fit(bags: Bags, toxic: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def learn(docs: DataFrame, labels: DataFrame, chosen: Column) -> tuple[np.ndarray, float]:
-    """Fit on at most :data:`PER_CLASS` ``chosen`` documents of each class, picked by a hash of their id.
+    """Fit on about :data:`PER_CLASS` ``chosen`` documents of each class, picked by a hash of their id.
 
     A document with several labels is toxic if one says so; null labels do not count.
     """
     marked = labels.where(chosen & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = F.xxhash64("doc_id", F.lit("toxicity sample"))
-    picked = [marked.where(kind).orderBy(order).limit(PER_CLASS) for kind in (F.col("toxic") > 0, F.col("toxic") <= 0)]
-    toxic = {r.doc_id: r.toxic > 0 for part in picked for r in part.collect()}
-    ids = docs.sparkSession.createDataFrame([(i,) for i in toxic], "doc_id bigint")  # no more than twice PER_CLASS
+    counts = marked.agg(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") <= 0)).first()
+    bad, good = (int(PER_CLASS / max(n, PER_CLASS) * (1 << 40)) for n in counts)
+    order = F.pmod(F.xxhash64("doc_id", F.lit("toxicity sample")), F.lit(1 << 40))
+    toxic = {r.doc_id: r.toxic > 0 for r in marked.where(order < F.when(F.col("toxic") > 0, bad).otherwise(good)).collect()}
+    ids = docs.sparkSession.createDataFrame([(i,) for i in toxic], "doc_id bigint")  # about twice PER_CLASS at most
 
     def bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
