@@ -33,6 +33,7 @@ SHORT = 12  #: sets in an index list of which all pairs are taken
 LIST_SPLIT = 20  #: an index list is dealt to several tasks if its shingle occurs more than 2**20 times
 POSTINGS_PER_TASK = 1_500_000
 BINS, FULL = 256, 255
+ATTEMPTS = 2
 FARTHEST = 0.2 + 1e-9  #: Jaccard distance of linked sets, with room for rounding
 _BLOCKS = 64
 
@@ -237,19 +238,34 @@ def near_copies(docs: DataFrame) -> DataFrame:
         found = docs.select("doc_id", "text").join(wanted, "doc_id").select("text").mapInArrow(name, "node bigint, text string")
         return saved(found.groupBy("node").agg(F.min("text").alias("text")), "near_texts")
 
-    compared = saved(compare(pairs, texts_of(pairs)), "near_compared")
+    texts = texts_of(pairs)
+    compared = saved(compare(pairs, texts), "near_compared")
     links = compared.where("near").select("a", "b")
     known = components(links)
 
     # members of long lists that their pivot does not link may still be linked with one another
     star = starred.join(bounded.select(F.col("a").alias("pivot"), F.col("b").alias("node"), "least"), ["pivot", "node"])
-    star = star.join(compared.select(F.col("a").alias("pivot"), F.col("b").alias("node"), "near", "distance"), ["pivot", "node"], "left").join(known, "node", "left")
+    star = star.join(compared.select(F.col("a").alias("pivot"), F.col("b").alias("node"), "near", "distance"), ["pivot", "node"], "left")
     star = saved(
         star.select(
-            "token", "node", F.coalesce("near", F.lit(False)).alias("near"), F.coalesce("distance", "least").alias("least"), F.coalesce("distance", F.lit(1)).alias("most"), F.coalesce("component", "node").alias("component")
+            "token", "node", F.coalesce("near", F.lit(False)).alias("near"), F.coalesce("distance", "least").alias("least"), F.coalesce("distance", F.lit(1)).alias("most")
         ),
         "near_lists",
     )
+
+    def with_components() -> DataFrame:
+        return star.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    # most are linked with some other copy: try one for each list, and another, before all that remain
+    for attempt in range(ATTEMPTS):
+        named = with_components()
+        helper = named.where("near").groupBy("token").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", "token", F.lit(attempt))).alias("helper"))
+        tried = named.where("not near").join(helper, "token").where("component != helper.component")
+        tried = tried.select(F.least("node", "helper.node").alias("a"), F.greatest("node", "helper.node").alias("b")).distinct()
+        tried = saved(bound(tried, first).where(F.col("least") <= FARTHEST).select("a", "b"), "near_tried")
+        links = saved(links.union(compare(tried, texts).where("near").select("a", "b")), "near_links")
+        known = components(links)
+    star = saved(with_components(), "near_lists")
     outside = star.where("not near").select("token", *(F.col(x).alias(f"other_{x}") for x in ("node", "least", "most", "component")))
     rest = (
         star.join(outside, "token")
