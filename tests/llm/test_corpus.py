@@ -159,7 +159,7 @@ def test_passages(docs, empty):
     spans = passages.repeated_passages(docs)
     found = {(r.doc_id, r.kept_in) for r in spans.collect() if r.n_words >= 60}
     assert all(kept < doc_id for doc_id, kept in found)
-    assert {doc_id for doc_id, _ in found} == {120, 123, 126, 132, 135}
+    assert {doc_id for doc_id, _ in found} == {120, 123, 126, 129, 132, 135}
     left = passages.without_passages(docs, spans)
     assert left.columns == docs.columns
     start = prose(999, 70)[:200]
