@@ -2,6 +2,7 @@
 
 from builders import at, post_json, topic
 from trendlens.sources.messages import decode_posts, quarantine_records
+from trendlens.streaming.relay import is_object
 
 # Payloads made up for the tests.
 MESSAGES = [
@@ -58,3 +59,18 @@ def test_repeated_record_counts_once_and_retry_counts_again(spark):
     df = topic(spark, [(0, v, at(13, 0)), (0, v, at(13, 0)), (1, v, at(13, 1))])
     rows = decode_posts(df).collect()
     assert sorted(r.msg_offset for r in rows) == [0, 1]
+
+
+DECODES = ('{"id":"77"}', '{"id":99999999999999999999}', '{"user":"bob"}', '{"extended_tweet":"text"}', '{"extended_tweet":[]}', '{"extended_tweet":{"entities":{"hashtags":{}}}}', '{"id":8}\n ')
+REJECTED = ("{'id':9}", '{"x":NaN}', '{"id":8} trailing junk', "[1]", "{bad")
+
+
+def test_exactly_the_json_objects_decode(spark):
+    """All payloads are made up; the relay follows the same rule."""
+    rows = [(i, v, at(13, 0)) for i, v in enumerate(DECODES + REJECTED)]
+    records = topic(spark, rows)
+    good = set(range(len(DECODES)))
+    assert {r.msg_offset for r in decode_posts(records).collect()} == good
+    assert {r.msg_offset for r in quarantine_records(records).collect()} == set(range(len(rows))) - good
+    lines = spark.createDataFrame([(i, v) for i, v, _ in rows], "i int, line string")
+    assert {r.i for r in lines.where(is_object(lines.line)).collect()} == good

@@ -45,3 +45,10 @@ def test_stored_report_prunes_date_partitions(spark, sf0001):
     plan = _plan(report)
     assert "batch_date" in plan and "PushedFilters" in plan
     assert "GreaterThanOrEqual(batch_date" in plan or "batch_date >=" in plan
+
+
+def test_report_time_range_reaches_the_scan(spark, sf0001):
+    jobs = (live.trending_hashtags, live.trending_keywords, live.top_authors, live.watchlist_report, live.exact_trending_hashtags, live.truncation_loss)
+    for job in jobs:
+        pushed = _plan(job(spark, sf0001)).split("PushedFilters: ")[1].split("]")[0]
+        assert "IsNotNull(arrived_at)" in pushed, job.__name__

@@ -22,7 +22,7 @@ def undirected(edges: DataFrame, a: str = "tag_a", b: str = "tag_b", weight: str
     return fwd.unionByName(back)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node id (string order) of each component.
 
     Min-label propagation with pointer jumping: each round a node takes the
@@ -35,7 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ensure_checkpoint_dir(spark)
     edges = edges.select("src", "dst").distinct().checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    for _ in range(max_rounds):
+    while True:
         from_nbrs = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label"
         )
@@ -52,8 +52,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def pagerank(
@@ -115,5 +114,5 @@ def pagerank(
         delta = new.alias("n").join(ranks.alias("o"), "node").select(F.sum(F.abs(F.col("n.rank") - F.col("o.rank")))).first()[0]
         ranks = new
         if delta is None or delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {delta} after {done} rounds")

@@ -127,22 +127,23 @@ def watchlist_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trending_hashtags(spark: SparkSession, tables_dir: str, as_of: str = LIVE_AS_OF) -> DataFrame:
     """Top 10 hashtags of the trailing hour, summed from per-batch top-5 lists."""
-    return R.trending(hashtag_summary(spark, tables_dir), "hashtag", as_of, R.ONE_HOUR)
+    return R.trending(S.hashtag_summary(in_live_hour(posts_of(spark, tables_dir), as_of)), "hashtag", as_of, R.ONE_HOUR)
 
 
 def trending_keywords(spark: SparkSession, tables_dir: str, as_of: str = LIVE_AS_OF) -> DataFrame:
     """Top 10 keywords of the trailing hour, summed from per-batch top-5 lists."""
-    return R.trending(keyword_summary(spark, tables_dir), "word", as_of, R.ONE_HOUR)
+    return R.trending(S.keyword_summary(in_live_hour(posts_of(spark, tables_dir), as_of)), "word", as_of, R.ONE_HOUR)
 
 
 def top_authors(spark: SparkSession, tables_dir: str, as_of: str = LIVE_AS_OF) -> DataFrame:
     """The 10 most active authors of the trailing 12 hours, from per-batch top-5 lists."""
-    return R.trending(author_summary(spark, tables_dir), "screen_name", as_of, R.TWELVE_HOURS)
+    posts = in_live_hour(posts_of(spark, tables_dir), as_of, R.TWELVE_HOURS)
+    return R.trending(S.author_summary(posts), "screen_name", as_of, R.TWELVE_HOURS)
 
 
 def watchlist_report(spark: SparkSession, tables_dir: str, as_of: str = LIVE_AS_OF) -> DataFrame:
     """Watched-word totals of the trailing hour, largest first (exact counts)."""
-    return R.trending(watchlist_summary(spark, tables_dir), "keyword", as_of, R.ONE_HOUR)
+    return R.trending(S.watchlist_summary(in_live_hour(posts_of(spark, tables_dir), as_of)), "keyword", as_of, R.ONE_HOUR)
 
 
 def watchlist_by_day(
@@ -205,9 +206,9 @@ def all_hashtags_trending(spark: SparkSession, tables_dir: str, as_of: str = LIV
 
 def truncation_loss(spark: SparkSession, tables_dir: str, as_of: str = LIVE_AS_OF) -> DataFrame:
     """Per hashtag of the trailing hour: exact count, summed top-5 total, and report membership."""
-    posts = posts_of(spark, tables_dir)
+    posts = in_live_hour(posts_of(spark, tables_dir), as_of)
     exact = (
-        TM.first_hashtags(in_live_hour(posts, as_of))
+        TM.first_hashtags(posts)
         .groupBy("hashtag")
         .agg(F.count(F.lit(1)).alias("exact_total"))
     )

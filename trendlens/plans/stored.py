@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import ensure_checkpoint_dir, prepare_session, run_dir, run_suffix
+from ..functions.timegrid import half_open
 from ..operators import history as H
 from ..operators import reports as R
 from ..operators.summaries import all_summaries
@@ -139,10 +140,9 @@ def summary_table_roundtrip(spark: SparkSession, tables_dir: str, database: str
 def _seed_tables(spark: SparkSession, tables_dir: str, job: str, database: str | None) -> dict[str, str]:
     """Run-scoped copies of the four stored histories to rewrite."""
     db = database or _run_database(spark, job)
-    existed = spark.catalog.tableExists(C.summary_table_name(db, "hashtag"))
     tables = C.ensure_summary_tables(spark, db)
-    if not existed:
-        for k in KINDS:
+    for k in KINDS:
+        if spark.table(tables[k]).isEmpty():  # new, or left unfilled by a run that broke off
             C.append_summary(read_history(spark, tables_dir, k), tables[k])
     return tables
 
@@ -163,11 +163,15 @@ def backfill_summaries(
     prepare_session(spark)
     tables = _seed_tables(spark, tables_dir, "backfill_summaries", database)
     lo, hi = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
-    fresh = all_summaries(decode_posts(read_topic(spark, tables_dir))).where(F.col("batch_date").between(F.lit(lo), F.lit(hi)))
+    midnight = dt.datetime.combine(lo, dt.time())
+    end = dt.datetime.combine(hi, dt.time()) + dt.timedelta(days=1)
+    posts = decode_posts(read_topic(spark, tables_dir)).where(half_open("ts", midnight - dt.timedelta(minutes=5), end))
+    fresh = all_summaries(posts).where(F.col("batch_date").between(F.lit(lo), F.lit(hi)))
     ensure_checkpoint_dir(spark)
     fresh = fresh.withColumn("batch_id", F.lit(None).cast("long")).checkpoint(eager=True)
     for k in KINDS:
         C.overwrite_partitions(_untag(fresh, k), tables[k])
+        C.drop_other_dates(fresh.where(F.col("kind") == k), tables[k], lo, hi)
     out = _read_tagged(spark, tables, with_batch_id=False)
     return out.where(F.col("batch_date").between(F.lit(lo), F.lit(hi)))
 

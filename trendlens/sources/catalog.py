@@ -10,7 +10,10 @@ it is ignored and the whole table would be replaced.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .tables import HISTORY_TABLE, KINDS, TERM_COLUMN
 
@@ -68,6 +71,16 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     df.select(*cols).write.insertInto(table, overwrite=True)
 
 
+def drop_other_dates(df: DataFrame, table: str, first: dt.date, last: dt.date) -> None:
+    """Drop the partitions from ``first`` to ``last`` for which ``df`` has no rows, so that no stale ones stay."""
+    spark = df.sparkSession
+    kept = {r[0] for r in df.select("batch_date").distinct().collect()}
+    stored = spark.table(table).where(F.col("batch_date").between(F.lit(first), F.lit(last)))
+    for (day,) in stored.select("batch_date").distinct().collect():
+        if day not in kept:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (batch_date = DATE'{day}')")
+
+
 def replace_table(df: DataFrame, table: str) -> None:
     """Replace the whole content of a table with ``df``."""
     spark = df.sparkSession

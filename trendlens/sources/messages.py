@@ -21,28 +21,26 @@ CORRUPT = "_corrupt_record"
 
 HASHTAG_ENTITY = T.StructType([T.StructField("text", T.StringType())])
 
+# Read as text first, so that any JSON object decodes, whatever the type of its fields.
 POST_SCHEMA = T.StructType(
+    [T.StructField(name, T.StringType()) for name in ("id", "created_at", "lang", "user", "extended_tweet", CORRUPT)]
+)
+
+EXTENDED_SCHEMA = T.StructType(
     [
-        T.StructField("id", T.LongType()),
-        T.StructField("created_at", T.StringType()),
-        T.StructField("lang", T.StringType()),
-        T.StructField("user", T.StructType([T.StructField("screen_name", T.StringType())])),
-        T.StructField(
-            "extended_tweet",
-            T.StructType(
-                [
-                    T.StructField("full_text", T.StringType()),
-                    T.StructField(
-                        "entities",
-                        T.StructType([T.StructField("hashtags", T.ArrayType(HASHTAG_ENTITY))]),
-                    ),
-                ]
-            ),
-        ),
-        T.StructField(CORRUPT, T.StringType()),
+        T.StructField("full_text", T.StringType()),
+        T.StructField("entities", T.StructType([T.StructField("hashtags", T.ArrayType(HASHTAG_ENTITY))])),
     ]
 )
 
+# Only what JSON itself allows; Spark's reader would also take 'id' for "id" and NaN for a number.
+STRICT_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
 RECORD_KEY = ("kafka_partition", "msg_offset")
 
 POST_COLUMNS = (
@@ -65,12 +63,17 @@ CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 def parse_payload(value: Column | str = "value") -> Column:
     """The payload as a struct of the declared fields (permissive mode)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), POST_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(v.cast("string"), POST_SCHEMA, STRICT_JSON)
 
 
 def is_decodable(parsed: Column, value: Column) -> Column:
-    """A record decodes when its payload is a well-formed JSON object."""
-    return value.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """A record decodes when its payload is a well-formed JSON object with nothing after it."""
+    return value.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull() & ends_object(value)
+
+
+def ends_object(value: Column) -> Column:
+    """Whether the last character but for white space is a closing brace; the JSON reader ignores what follows an object."""
+    return F.rtrim(value.cast("string"), F.lit(" \t\r\n")).endswith("}")
 
 
 def reject_reason(parsed: Column, value: Column) -> Column:
@@ -80,12 +83,12 @@ def reject_reason(parsed: Column, value: Column) -> Column:
 
 def post_fields(parsed: Column) -> list[Column]:
     """Flat post columns from a parsed payload."""
-    ext = parsed["extended_tweet"]
+    ext = F.from_json(parsed["extended_tweet"], EXTENDED_SCHEMA)
     tags = F.transform(ext["entities"]["hashtags"], lambda h: h["text"])
     return [
-        parsed["id"].alias("post_id"),
-        parsed["user"]["screen_name"].alias("screen_name"),
-        ext.isNotNull().alias("is_extended"),
+        parsed["id"].try_cast("bigint").alias("post_id"),
+        F.get_json_object(parsed["user"], "$.screen_name").alias("screen_name"),
+        parsed["extended_tweet"].isNotNull().alias("is_extended"),
         ext["full_text"].alias("full_text"),
         F.coalesce(tags, F.array().cast(T.ArrayType(T.StringType()))).alias("hashtags"),
         parsed["lang"].alias("lang"),
@@ -105,14 +108,15 @@ def decode_records(messages: DataFrame, ts_col: str = "arrived_at") -> DataFrame
     ones are pruned, down to the JSON schema), and the flag is tested after
     the shuffle, where the filter cannot be pushed below the parse and run it
     a second time.  Copies of one record are identical, so which copy
-    survives is immaterial.
+    survives is immaterial; their time is part of the key, so that a report's
+    time range reaches the scan.
     """
     parsed = parse_payload("value")
-    ok = (parsed.isNotNull() & parsed[CORRUPT].isNull()).alias("_ok")
+    ok = is_decodable(parsed, F.col("value")).alias("_ok")
     return (
         messages.where(F.col("value").isNotNull())
         .select("kafka_partition", "msg_offset", F.col(ts_col).alias("ts"), ok, *post_fields(parsed))
-        .dropDuplicates(list(RECORD_KEY))
+        .dropDuplicates([*RECORD_KEY, "ts"])
         .where(F.col("_ok"))
         .drop("_ok")
     )

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from ..config import path_exists, prepare_session, run_dir, write_batch_once
 from ..functions.timegrid import interval_start
 from ..operators.reports import top_k_per_group
+from ..sources.messages import STRICT_JSON, ends_object
 from ..sources.streams import read_table_stream
 from ..sources.tables import read_feed
 
@@ -49,13 +50,13 @@ LINE_SCHEMA = T.StructType(
 
 def parse_line(line: Column) -> Column:
     """A feed line parsed just enough to classify it."""
-    return F.from_json(line, LINE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    return F.from_json(line, LINE_SCHEMA, STRICT_JSON)
 
 
 def is_object(line: Column) -> Column:
     """True when a line is a well-formed JSON object."""
     p = parse_line(line)
-    return (line != F.lit("")) & p.isNotNull() & p["_corrupt_record"].isNull()
+    return (line != F.lit("")) & p.isNotNull() & p["_corrupt_record"].isNull() & ends_object(line)
 
 
 def line_class(line: Column) -> Column:
@@ -95,7 +96,7 @@ def qualifying(feed: DataFrame) -> DataFrame:
         "feed_seq",
         "received_at",
         interval_start("received_at", CYCLE_MINUTES).alias("cycle_start"),
-        F.get_json_object(line, "$.id").cast("long").alias("post_id"),
+        F.get_json_object(line, "$.id").try_cast("bigint").alias("post_id"),
         line.alias("value"),
     )
 
