@@ -80,9 +80,11 @@ def regions(data: np.ndarray, text: np.ndarray, known: Passages) -> np.ndarray:
     at, item = np.repeat(at, many), known.items[entry]
     step = known.budgets[item] + 1
     band = (at - known.places[entry]) // step
-    keys = np.concatenate([np.column_stack([text[at], item, band - shift]) for shift in (0, 1)])
+    keys = np.concatenate([np.column_stack([text[at], item, band - shift, known.places[entry]]) for shift in (0, 1)])
     keys = keys[np.lexsort(keys.T[::-1])]
-    starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))) if len(keys) else np.zeros(0, int)
+    new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[: len(keys)]  # a passage's q-gram counts once
+    keys = keys[new][:, :3]
+    starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[: len(keys)])
     counts = np.diff(starts, append=len(keys))
     keys = keys[starts]
     keys = keys[counts >= known.needed[keys[:, 1]]]
@@ -133,7 +135,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for row, item, low in regions(data, text, known).tolist() if len(data) >= Q else []:
                     passage, budget = known.texts[item], int(known.budgets[item])
                     first, last = max(int(firsts[row]), low - budget), min(int(firsts[row + 1]), low + 3 * budget + 2 + len(passage))
-                    edits, start, end = align(passage, data[first:last], low - budget - first, low + 3 * budget + 1 - first)
+                    start = data[first:last].tobytes().find(passage.tobytes())  # most leaks are verbatim and need no alignment
+                    edits, end = 0, start + len(passage)
+                    if start < 0:
+                        edits, start, end = align(passage, data[first:last], low - budget - first, low + 3 * budget + 1 - first)
                     if edits <= budget and end > start:
                         found.append((row, item, edits, first + start, first + end))
                 out, taken = [], {}
