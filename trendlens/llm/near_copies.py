@@ -5,9 +5,10 @@ of the first fifth, so only those stand in an index from shingle to sets.  Index
 size and position, and parts that cannot reach the threshold are skipped.
 
 A long list mostly holds copies of one text.  It is answered through one of its sets, the pivot: all are
-compared with it, and the answers of the others follow.  Jaccard distance obeys the triangle
-inequality, so two sets can be linked only if their distances from the pivot differ by at most 0.2.
-Pairs within a component that is already known need no comparison.  Thus the work grows with the number of
+compared with it, and then with the set closest to it.  The answers of the others follow: pairs within a component
+that is already known need no comparison, and Jaccard distance obeys the triangle inequality, so two sets can be
+linked only if their distances from the pivot differ by at most 0.2.  The few sets still outside are compared only in
+the list of the rarest shingle that they share with another, where its position bounds what they have in common.  Thus the work grows with the number of
 copies, not with its square, and no link between components is lost.
 """
 
@@ -33,7 +34,6 @@ SHORT = 12  #: sets in an index list of which all pairs are taken
 LIST_SPLIT = 20  #: an index list is dealt to several tasks if its shingle occurs more than 2**20 times
 POSTINGS_PER_TASK = 1_500_000
 BINS, FULL = 256, 255
-ATTEMPTS = 2
 FARTHEST = 0.2 + 1e-9  #: Jaccard distance of linked sets, with room for rounding
 _BLOCKS = 64
 
@@ -133,7 +133,7 @@ def index_sets(docs: DataFrame, frequency: Broadcast, buckets: int) -> DataFrame
 def match_lists(found: pa.Table) -> pa.Table:
     """Candidate pairs of the short lists in one bucket, and the members of its long lists.
 
-    Rows are ``a, b`` or ``token, a``.  Lists are sorted by set size, and a set is paired with its successors.
+    Rows are ``a, b`` or ``token, a, size, place``: the size of set ``a`` and the shingle's position in it.  Lists are sorted by set size, and a set is paired with its successors.
     """
     raw = [x.as_py() for x in found["postings"]]
     pairs = np.concatenate([np.frombuffer(x, np.int64, len(x) // 24 * 2).reshape(-1, 2) for x in raw])
@@ -147,7 +147,7 @@ def match_lists(found: pa.Table) -> pa.Table:
     length = np.repeat(np.diff(starts, append=len(token)), np.diff(starts, append=len(token)))
     some = (length > 1) & (length <= SHORT)
     long = length > SHORT
-    members = token[long], node[long]
+    members = token[long], node[long], size[long], place[long]
     token, node, size, place = token[some], node[some], size[some], place[some]
     kept = [np.zeros((0, 2), np.int64)]
     for step in range(1, SHORT):
@@ -164,6 +164,8 @@ def match_lists(found: pa.Table) -> pa.Table:
             "token": pa.concat_arrays([pa.nulls(len(kept), pa.int64()), pa.array(members[0])]),
             "a": np.concatenate([kept[:, 0], members[1]]),
             "b": pa.concat_arrays([pa.array(kept[:, 1]), pa.nulls(len(members[0]), pa.int64())]),
+            "size": pa.concat_arrays([pa.nulls(len(kept), pa.int64()), pa.array(members[2])]),
+            "place": pa.concat_arrays([pa.nulls(len(kept), pa.int64()), pa.array(members[3])]),
         }
     )
 
@@ -219,8 +221,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     rows = saved(describe_sets(docs, frequency), "shingle_sets")
     first = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"), F.min("bins").alias("bins"))
     first = saved(first, "distinct_sets")
-    matched = saved(index_sets(docs, frequency, buckets).groupBy("bucket").applyInArrow(match_lists, "token bigint, a bigint, b bigint"), "shingle_matches")
-    members = matched.where("token is not null").select("token", F.col("a").alias("node"))
+    matched = saved(index_sets(docs, frequency, buckets).groupBy("bucket").applyInArrow(match_lists, "token bigint, a bigint, b bigint, size bigint, place bigint"), "shingle_matches")
+    members = matched.where("token is not null").select("token", F.col("a").alias("node"), "size", "place")
     pivots = members.groupBy("token").agg(F.min("node").alias("pivot"))
     starred = members.join(pivots, "token").where("node != pivot")
     pairs = matched.where("token is null").select("a", "b").union(starred.select(F.col("pivot").alias("a"), F.col("node").alias("b"))).distinct()
@@ -248,28 +250,33 @@ def near_copies(docs: DataFrame) -> DataFrame:
     star = star.join(compared.select(F.col("a").alias("pivot"), F.col("b").alias("node"), "near", "distance"), ["pivot", "node"], "left")
     star = saved(
         star.select(
-            "token", "node", F.coalesce("near", F.lit(False)).alias("near"), F.coalesce("distance", "least").alias("least"), F.coalesce("distance", F.lit(1)).alias("most")
+            "token", "node", "size", "place", F.coalesce("distance", "least").alias("least"), F.coalesce("distance", F.lit(1)).alias("most")
         ),
         "near_lists",
     )
 
     def with_components() -> DataFrame:
-        return star.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-    # most are linked with some other copy: try one for each list, and another, before all that remain
-    for attempt in range(ATTEMPTS):
-        named = with_components()
-        helper = named.where("near").groupBy("token").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", "token", F.lit(attempt))).alias("helper"))
-        tried = named.where("not near").join(helper, "token").where("component != helper.component")
-        tried = tried.select(F.least("node", "helper.node").alias("a"), F.greatest("node", "helper.node").alias("b")).distinct()
-        tried = saved(bound(tried, first).where(F.col("least") <= FARTHEST).select("a", "b"), "near_tried")
-        links = saved(links.union(compare(tried, texts).where("near").select("a", "b")), "near_links")
-        known = components(links)
+        """The lists with each member's component, and the ``main`` one of the list, which has most members."""
+        named = star.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        sizes = named.groupBy("token", "component").agg(F.count("*").alias("members"))
+        return named.join(sizes.groupBy("token").agg(F.max_by("component", F.struct("members", "component")).alias("main")), "token")
+
+    # edits add up, so the set closest to a pivot lies near the centre of its family and is linked with most of it
+    named = with_components()
+    centre = named.groupBy("token").agg(F.min_by(F.struct("node", "component"), F.struct("least", "node")).alias("centre"))
+    tried = named.join(centre, "token").where("component != centre.component")
+    tried = tried.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+    tried = saved(bound(tried, first).where(F.col("least") <= FARTHEST).select("a", "b"), "near_tried")
+    links = saved(links.union(compare(tried, texts_of(tried)).where("near").select("a", "b")), "near_links")
+    known = components(links)
     star = saved(with_components(), "near_lists")
-    outside = star.where("not near").select("token", *(F.col(x).alias(f"other_{x}") for x in ("node", "least", "most", "component")))
+    outside = star.where("component != main").select("token", *(F.col(x).alias(f"other_{x}") for x in ("node", "size", "place", "least", "most", "component")))
+    # linked sets meet in the list of the rarest shingle they share, with enough shingles left behind it in both
+    left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
     rest = (
         star.join(outside, "token")
-        .where("component != other_component and (near or node < other_node)")
+        .where("component != other_component and (component = main or node < other_node)")
+        .where(9 * left >= 4 * (F.col("size") + F.col("other_size")))
         .where((F.col("least") - F.col("other_most") <= FARTHEST) & (F.col("other_least") - F.col("most") <= FARTHEST))
         .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
         .distinct()
