@@ -46,11 +46,10 @@ def spark():
         .appName("trendlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="trendlens-tests-"))
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="trendlens-tests-"))
     yield session
     session.stop()

@@ -2,10 +2,14 @@
 
 import os
 
+import builders as B
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from trendlens.config import write_batch_once
 from trendlens.operators.summaries import all_summaries
+from trendlens.sources import catalog as C
 from trendlens.sources.messages import decode_posts
 from trendlens.sources.tables import read_topic
 from trendlens.streaming import relay, summarizer
@@ -41,19 +45,47 @@ def test_summaries_stream_equals_batch_in_many_triggers(spark, sf0001, tmp_path)
     assert _rows(quarantined) == _rows(batch_bad)
 
 
-def test_replayed_batch_writes_nothing(spark, tmp_path):
-    from trendlens.sources import catalog as C
+def test_late_partitions_and_new_checkpoints_lose_nothing(spark, sf0001, tmp_path):
+    tables = str(tmp_path / "tables")
+    topic = read_topic(spark, sf0001, topic=None)
+    for i in range(3):  # one trigger for each partition: the later ones are days behind
+        topic.where(F.col("kafka_partition") % 3 == i).coalesce(1).write.mode("append").parquet(f"{tables}/topic_messages.parquet")
+    expected = _rows(all_summaries(decode_posts(read_topic(spark, sf0001))))
+    for ckpt in ("first", "second"):
+        found = summarizer.stream_summaries(spark, tables, "stream_test_late", str(tmp_path / ckpt), max_files_per_trigger=1)
+        assert _rows(found) == expected
+
 
+def test_summarizer_finishes_a_replacement_that_broke_off(spark, tmp_path, monkeypatch):
     db = "stream_test_replay"
     C.ensure_database(spark, db, str(tmp_path / "wh"))
     tables = C.ensure_summary_tables(spark, db)
-    counts = spark.createDataFrame(
-        [("hashtag", "a", 2, None), ("watchlist", "FLU", 1, None)], "kind STRING, term STRING, total BIGINT, batch_ts TIMESTAMP"
-    ).withColumn("batch_ts", F.to_timestamp(F.lit("2025-11-04 13:05:00")))
-    summarizer.write_ranked(counts, 3, tables)
-    summarizer.write_ranked(counts, 3, tables)
-    assert spark.table(tables["hashtag"]).count() == 1
-    assert spark.table(tables["watchlist"]).count() == 1
+    ckpt = str(tmp_path / "ckpt")
+
+    def batch(offset, minute):
+        return B.topic(spark, [(offset, B.post_json("ann", "flu", ["a"], offset), B.at(13, minute))])
+
+    summarizer.summarize_batch(spark, batch(1, 1), 0, tables, ckpt)
+    with monkeypatch.context() as m:
+        m.setattr(C, "overwrite_partitions", lambda rows, table: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            summarizer.summarize_batch(spark, batch(2, 11), 1, tables, ckpt)
+    spark.sql(f"TRUNCATE TABLE {tables['author']}")  # as if the crash had taken the old rows
+    for _ in range(2):
+        summarizer.summarize_batch(spark, batch(2, 11), 1, tables, ckpt)
+        assert spark.table(tables["author"]).count() == 2
+    summarizer.summarize_batch(spark, batch(3, 2), 2, tables, ckpt)
+    assert sorted(r.total for r in spark.table(tables["author"]).collect()) == [1, 2]
+
+
+def test_half_written_batches_do_not_show(spark, tmp_path):
+    sink = str(tmp_path / "sink")
+    fail = F.udf(lambda i: i if i < 3 else 1 // 0, "long")
+    with pytest.raises(Exception):
+        write_batch_once(spark.range(0, 10, 1, 2).select(fail("id").alias("id")), f"{sink}/batch_id=0")
+    assert write_batch_once(spark.range(10), f"{sink}/batch_id=0")
+    assert not write_batch_once(spark.range(10), f"{sink}/batch_id=0")
+    assert spark.read.parquet(sink).count() == 10
 
 
 def test_relay_stream_same_in_many_triggers_and_after_restart(spark, sf0001, tmp_path):

@@ -63,15 +63,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def write_batch_once(df, folder: str) -> bool:
-    """Write a micro-batch's rows to ``folder`` unless a committed write is already there.
+def write_batch_once(df, folder: str, partition_by: tuple[str, ...] = ()) -> bool:
+    """Write a micro-batch's rows to ``folder`` unless an earlier attempt completed it.
 
-    A replayed micro-batch finds the ``_SUCCESS`` marker of its earlier,
-    completed write and leaves it as it is, so nothing is written twice and
-    nothing is deleted.  Returns whether rows were written.
+    Each attempt writes to a folder of its own, which readers skip, and takes its final name when all rows are there.
+    A half-written attempt thus never shows, and nothing is deleted.  Returns whether rows were written.
     """
     spark = df.sparkSession
-    if path_exists(spark, f"{folder}/_SUCCESS"):
+    if path_exists(spark, folder):
         return False
-    df.write.mode("append").parquet(folder)
+    attempt = f"{folder.rpartition('/')[0]}/_attempts/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(attempt)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = new_path(attempt).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.rename(new_path(attempt), new_path(folder)):
+        raise OSError(f"cannot move {attempt} to {folder}")
     return True

@@ -62,7 +62,7 @@ def pagerank(
     rounds_per_job: int = 10,
     max_rounds: int = 1000,
 ) -> DataFrame:
-    """``node, rank`` on a weighted graph without dangling nodes.
+    """``node, rank`` on a weighted graph in which every node has an edge in; one of weight 0 will do.
 
     ``rank(v) = (1 - d) / N + d * sum_u rank(u) * w(u, v) / W(u)``, solved by
     power iteration.  The normalized edge table is hash-partitioned by source
@@ -74,7 +74,8 @@ def pagerank(
     relative error by about ``rel_tol`` (no rank is below ``(1 - d) / N``).
     Every node has an edge, so every node receives a contribution each round.
 
-    ``edges``: ``src, dst, w`` with both directions of each undirected edge.
+    ``edges``: ``src, dst, w`` with both directions of each undirected edge.  Every node must occur as a ``src``.
+    What nodes without weight out of them would pass on is lost; dividing by the sum of ranks spreads it evenly.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -82,7 +83,7 @@ def pagerank(
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_out"))
     norm = (
         edges.join(out_w, "src")
-        .select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
+        .select("src", "dst", F.coalesce(F.try_divide("w", "w_out"), F.lit(0.0)).alias("p"))
         .repartition(parts, "src")
         .checkpoint(eager=True)
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import prepare_session
+from ..config import ensure_checkpoint_dir, prepare_session
 from ..functions import text as TX
 from ..functions.timegrid import batch_end, to_timestamp_literal, utc_date
 from ..operators import graphs as G
@@ -130,3 +130,30 @@ def loose_keyword_tokens(posts: DataFrame) -> DataFrame:
 def punctuation_aware_keywords(spark: SparkSession, tables_dir: str, as_of: str = LIVE_AS_OF) -> DataFrame:
     """Top 10 keywords of the trailing hour with white-space splitting and edge punctuation removed."""
     return R.exact_top(loose_keyword_tokens(in_live_hour(posts_of(spark, tables_dir), as_of)), "word")
+
+
+def watchlist_companions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each watched word, the keywords of the same posts and how much more often than chance they meet."""
+    texts = extended_only(posts_of(spark, tables_dir)).where(F.col("full_text").isNotNull())
+    tokens = F.array_distinct(TX.split_spaces(TX.fold_upper("full_text")))
+    posts = texts.select(F.filter(tokens, lambda t: TX.is_watched(t)).alias("watched"), F.filter(tokens, lambda t: TX.is_keyword(t)).alias("words"))
+    held = posts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    watched = posts.select(F.explode("watched").alias("keyword")).groupBy("keyword").agg(F.count("*").alias("with_keyword"))
+    pairs = posts.select(F.explode("watched").alias("keyword"), "words").select("keyword", F.explode("words").alias("word"))
+    pairs = pairs.where("keyword != word").groupBy("keyword", "word").agg(F.count("*").alias("posts"))
+    n = posts.agg(F.count("*").cast("double")).scalar()
+    return pairs.join(held, "word").join(watched, "keyword").select("keyword", "word", "posts", (F.col("posts") * n / (F.col("with_keyword").cast("double") * F.col("with_word"))).alias("lift"))
+
+
+def account_influence(spark: SparkSession, tables_dir: str, damping: float = 0.85) -> DataFrame:
+    """Accounts ranked by who mentions them; a mention by an influential account weighs more."""
+    records = extended_only(records_of(spark, tables_dir))
+    mentions = records.select(F.col("screen_name").alias("src"), F.explode(F.array_distinct("mentions")).alias("dst")).where("src != dst")
+    ensure_checkpoint_dir(spark)
+    links = mentions.groupBy("src", "dst").agg(F.count("*").cast("double").alias("w")).checkpoint()
+    accounts = links.select("src").union(links.select("dst")).distinct()
+    ranks = G.pagerank(links.union(accounts.select("src", F.col("src").alias("dst"), F.lit(0.0))), damping=damping)
+    mentioned = links.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("mentioned_by"))
+    return ranks.join(mentioned, "node", "left").select(
+        F.col("node").alias("screen_name"), (F.col("rank") / ranks.agg(F.sum("rank")).scalar()).alias("rank"), F.coalesce("mentioned_by", F.lit(0)).alias("mentioned_by")
+    )

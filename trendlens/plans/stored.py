@@ -114,14 +114,13 @@ def _read_tagged(spark: SparkSession, tables: dict[str, str], with_batch_id: boo
 def dedupe_history(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Collapse rows appended more than once, keeping the number of copies.
 
-    The de-duplicated rows replace the content of each summary table in
-    ``database`` (a fresh one per run by default).
+    The de-duplicated rows replace the content of each summary table in ``database`` (a fresh one per run by
+    default).  Tables that are still empty take the landed history first.
     """
     prepare_session(spark)
-    db = database or _run_database(spark, "dedupe_history")
-    tables = C.ensure_summary_tables(spark, db)
+    tables = _seed_tables(spark, tables_dir, "dedupe_history", database)
     ensure_checkpoint_dir(spark)
-    deduped = H.dedupe_history(read_histories(spark, tables_dir)).checkpoint(eager=True)
+    deduped = H.dedupe_history(_read_tagged(spark, tables)).checkpoint(eager=True)
     for k in KINDS:
         C.replace_table(_untag(deduped.drop("copies"), k), tables[k])
     return deduped

@@ -33,6 +33,8 @@ EXTENDED_SCHEMA = T.StructType(
     ]
 )
 
+MENTIONS_SCHEMA = "entities STRUCT<user_mentions: ARRAY<STRUCT<screen_name: STRING>>>"
+
 # Only what JSON itself allows; Spark's reader would also take 'id' for "id" and NaN for a number.
 STRICT_JSON = {
     "mode": "PERMISSIVE",
@@ -91,6 +93,7 @@ def post_fields(parsed: Column) -> list[Column]:
         parsed["extended_tweet"].isNotNull().alias("is_extended"),
         ext["full_text"].alias("full_text"),
         F.coalesce(tags, F.array().cast(T.ArrayType(T.StringType()))).alias("hashtags"),
+        F.from_json(parsed["extended_tweet"], MENTIONS_SCHEMA)["entities"]["user_mentions"]["screen_name"].alias("mentions"),
         parsed["lang"].alias("lang"),
         parsed["created_at"].alias("created_at"),
     ]
@@ -100,7 +103,7 @@ def decode_records(messages: DataFrame, ts_col: str = "arrived_at") -> DataFrame
     """Decoded, de-duplicated records with every post field the jobs use.
 
     Columns: ``kafka_partition, msg_offset, post_id, ts, screen_name,
-    is_extended, full_text, hashtags, lang, created_at``.
+    is_extended, full_text, hashtags, mentions, lang, created_at``.
 
     One projection parses each payload and takes the fields and a
     decodability flag from it (a shared subexpression, parsed once); the

@@ -13,8 +13,7 @@ Each micro-batch:
 2. reads how many lines of those cycles earlier micro-batches forwarded
    (from the sink itself, so sink and counter can never disagree),
 3. keeps the lines that still fit under the cap and writes them to the sink
-   folder ``batch_id=<id>``; a replayed batch finds that folder committed and
-   writes nothing.
+   folder ``batch_id=<id>``, which appears only when complete; a replayed batch finds it and writes nothing.
 
 The per-cycle ranking is a salted two-level top-k (see
 ``operators.reports.top_k_per_group``): a burst cycle's lines are first cut
@@ -33,11 +32,13 @@ from ..functions.timegrid import interval_start
 from ..operators.reports import top_k_per_group
 from ..sources.messages import STRICT_JSON, ends_object
 from ..sources.streams import read_table_stream
-from ..sources.tables import read_feed
+from ..sources.tables import POST_TOPIC, read_feed
 
 CYCLE_MINUTES = 10
 CYCLE_CAP = 20_000
 RELAY_TRIGGER = "600 seconds"
+SINK_COLUMNS = ("feed_seq", "received_at", "cycle_start", "post_id", "value")
+SINK_SCHEMA = "feed_seq BIGINT, received_at TIMESTAMP, cycle_start TIMESTAMP, post_id BIGINT, value STRING, batch_id BIGINT"
 
 # Only the fields that classify a line; string-typed, so any JSON value fits.
 LINE_SCHEMA = T.StructType(
@@ -136,8 +137,8 @@ def relay_batch(batch: DataFrame, batch_id: int, sink: str, cap: int = CYCLE_CAP
     try:
         cycles = [r[0] for r in lines.select("cycle_start").distinct().collect()]
         already = _forwarded_before(spark, sink, batch_id, cycles)
-        out = cap_per_cycle(lines, cap, already).select("feed_seq", "cycle_start", "post_id", "value")
-        write_batch_once(out, f"{sink}/batch_id={batch_id}")
+        kept = cap_per_cycle(lines.drop("value"), cap, already).select("feed_seq")  # ranked without their text
+        write_batch_once(lines.join(kept, "feed_seq", "left_semi").select(*SINK_COLUMNS), f"{sink}/batch_id={batch_id}")
     finally:
         lines.unpersist()
 
@@ -153,6 +154,23 @@ def start_relay(feed_stream: DataFrame, sink: str, checkpoint: str, trigger: dic
     )
 
 
+def forwarded_messages(spark: SparkSession, sink: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The forwarded lines in ``sink`` as a stream of topic records, which the summarizer reads.
+
+    A record arrives when its line was received, and the line's number serves as its offset.
+    """
+    reader = spark.readStream.schema(SINK_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(sink).select(
+        F.lit(0).alias("kafka_partition"),
+        F.col("feed_seq").alias("msg_offset"),
+        F.lit(POST_TOPIC).alias("topic"),
+        F.col("value").cast("binary").alias("value"),
+        F.col("received_at").alias("arrived_at"),
+    )
+
+
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     """Publish forwarded messages as unkeyed records of a Kafka topic (needs the connector)."""
     (

@@ -1,130 +1,79 @@
 """Summarize job: keep the four five-minute summary tables up to date from the topic.
 
-Plan of the streaming query:
-
-1. decode each record (undecodable ones go to a quarantine sink of their own),
-2. drop redelivered copies with ``dropDuplicatesWithinWatermark`` on the record key,
-3. explode each extended post into its ``(kind, term)`` occurrences,
-4. count per ``(window(ts, 5 min), kind, term)`` under a watermark, in append
-   mode, so each five-minute window is emitted exactly once, when complete,
-5. in ``foreachBatch``, rank each emitted window (top 5 hashtags, keywords and
-   authors; every watchlist word) and append to the four catalog tables,
-   partitioned by ``batch_date`` and stamped with the micro-batch id.
-
-A replayed micro-batch finds its id already stored and writes nothing, so
-restarts neither lose nor double rows.  A bounded run (``availableNow``) ends
-with windows the watermark has not closed yet; since no more input can reach
-them they are complete, and the job ranks them from the same records with
-the batch operators (see :func:`open_windows`).
-
-Records later than the watermark delay are dropped by Spark; the delay is a
-parameter and must exceed the lateness the feed can show.
+Each micro-batch of topic records
+
+1. stores its decoded posts (see :mod:`.landing`) and sets undecodable records aside,
+2. ranks every five-minute batch that it brought posts for anew, from all posts stored for that batch,
+3. replaces those batches in the four tables, which are partitioned by ``batch_date``.
+
+So a batch may be stored before all its posts have come, and a late post corrects it.  A day holds few summary
+rows however large the feed is, so rewriting its partition is cheap.  The new content of the touched partitions is
+written down before any table changes: a restart after a crash finds it and finishes the same replacement.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import path_exists, prepare_session, run_dir, run_suffix
-from ..functions.timegrid import ts_lit
-from ..operators.summaries import all_summaries, summaries_from_counts
-from ..operators.terms import occurrence_rows
+from ..config import path_exists, prepare_session, run_dir, run_suffix, write_batch_once
+from ..functions.timegrid import batch_end, utc_date
+from ..operators.summaries import all_summaries
 from ..sources import catalog as C
-from ..sources.messages import RECORD_KEY, decode_posts, is_decodable, parse_payload, post_fields, reject_reason
+from ..sources.messages import RECORD_KEY, quarantine_records
 from ..sources.streams import read_table_stream
-from ..sources.tables import KINDS, POST_TOPIC, TERM_COLUMN, read_topic, tag_history
+from ..sources.tables import KINDS, POST_TOPIC, TERM_COLUMN, tag_history
+from .landing import land_posts, landed_posts
 
-BATCH_WIDTH = "5 minutes"
-DEFAULT_WATERMARK = "1 hour"
 SUMMARY_TRIGGER = "300 seconds"
 
 
-def decoded_stream(messages: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Distinct decodable records of the post topic, watermarked on arrival time."""
-    value = F.col("value")
-    parsed = F.col("_p")
-    return (
-        messages.where(F.col("topic") == POST_TOPIC)
-        .select(*RECORD_KEY, F.col("arrived_at").alias("ts"), value, parse_payload(value).alias("_p"))
-        .where(is_decodable(parsed, value))
-        .select(*RECORD_KEY, "ts", *post_fields(parsed))
-        .withWatermark("ts", watermark)
-        .dropDuplicatesWithinWatermark(list(RECORD_KEY))
-    )
-
-
-def quarantine_stream(messages: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Distinct undecodable records of the post topic with their reason and raw value.
-
-    Redelivered copies are dropped within the watermark, like decoded records.
-    """
-    value = F.col("value")
-    parsed = parse_payload(value)
-    return (
-        messages.where(F.col("topic") == POST_TOPIC)
-        .select(*RECORD_KEY, "arrived_at", reject_reason(parsed, value).alias("reason"), value)
-        .where(F.col("reason").isNotNull())
-        .withWatermark("arrived_at", watermark)
-        .dropDuplicatesWithinWatermark(list(RECORD_KEY))
-    )
+def read_summary_tables(spark: SparkSession, tables: dict[str, str], with_batch_id: bool = False) -> DataFrame:
+    """The four summary tables as one relation ``kind, term, total, batch_ts, batch_date[, batch_id]``."""
+    return reduce(DataFrame.unionByName, [tag_history(C.read_summary(spark, tables[k]), k, with_batch_id) for k in KINDS])
 
 
-def window_counts(records: DataFrame) -> DataFrame:
-    """Exact ``kind, term, batch_ts, total`` per closed five-minute window (streaming)."""
-    occ = occurrence_rows(records)
-    return (
-        occ.groupBy(F.window("ts", BATCH_WIDTH).alias("w"), "kind", "term")
-        .agg(F.count(F.lit(1)).alias("total"))
-        .select("kind", "term", F.col("w.end").alias("batch_ts"), "total")
-    )
+def set_aside(messages: DataFrame, batch_id: int, folder: str) -> None:
+    """Store the micro-batch's undecodable records with their reason, leaving out redelivered ones."""
+    spark = messages.sparkSession
+    bad = quarantine_records(messages.where(F.col("topic") == POST_TOPIC))
+    if batch_id > 0 and path_exists(spark, folder):
+        known = spark.read.schema(bad.schema).parquet(folder)
+        bad = bad.join(known.select(*RECORD_KEY), list(RECORD_KEY), "left_anti")
+    write_batch_once(bad, f"{folder}/batch_id={batch_id}")
 
 
-def _kinds_written(spark: SparkSession, tables: dict[str, str], batch_id: int, dates: list) -> set[str]:
-    """Kinds whose table already holds rows of ``batch_id`` (one probe over all four tables)."""
-    if not dates:
-        return set()
-    probes = [
-        spark.table(tables[k]).where(F.col("batch_date").isin(dates) & (F.col("batch_id") == F.lit(batch_id))).select(F.lit(k).alias("kind")).limit(1)
-        for k in KINDS
-    ]
-    return {r.kind for r in reduce(DataFrame.unionByName, probes).collect()}
+def corrected_days(spark: SparkSession, posts_folder: str, batch_id: int, tables: dict[str, str]) -> DataFrame:
+    """What the tables must hold, after this micro-batch, for each day that it brought posts for."""
+    new = landed_posts(spark, f"{posts_folder}/batch_id={batch_id}").select(batch_end("ts").alias("batch_ts"), F.date_format("ts", "yyyy-MM-dd-HH").alias("hour"))
+    changed = new.select("batch_ts").distinct()
+    hours = [r[0] for r in new.select("hour").distinct().collect()]
+    days = [r[0] for r in changed.select(utc_date("batch_ts")).distinct().collect()]
+    posts = landed_posts(spark, posts_folder, hours, batch_id)
+    posts = posts.withColumn("batch_ts", batch_end("ts")).join(changed, "batch_ts", "left_semi")
+    ranked = all_summaries(posts).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    stored = read_summary_tables(spark, tables, with_batch_id=True).where(F.col("batch_date").isin(days))
+    return stored.join(changed, "batch_ts", "left_anti").unionByName(ranked)
 
 
-def write_ranked(counts: DataFrame, batch_id: int, tables: dict[str, str]) -> None:
-    """Rank complete windows and append them to the summary tables, once per batch id."""
-    spark = counts.sparkSession
-    ranked = summaries_from_counts(counts).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+def summarize_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tables: dict[str, str], checkpoint: str, quarantine_path: str | None = None) -> None:
+    """Take one micro-batch of topic records into the summary tables; a replay gives the same tables."""
+    messages.persist()
     try:
-        dates = [r[0] for r in ranked.select("batch_date").distinct().collect()]
-        done = _kinds_written(spark, tables, batch_id, dates)
-        for kind in KINDS:
-            if kind in done:
-                continue
-            rows = ranked.where(F.col("kind") == kind).withColumnRenamed("term", TERM_COLUMN[kind]).drop("kind")
-            C.append_summary(rows, tables[kind])
+        land_posts(messages, batch_id, f"{checkpoint}/posts")
+        if quarantine_path:
+            set_aside(messages, batch_id, quarantine_path)
     finally:
-        ranked.unpersist()
-
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to local disk) unless a store is configured.
-
-    The open windows hold every distinct term of the last watermark delay;
-    on a large feed that does not fit on the executors' heaps.  The choice
-    is recorded in a new checkpoint, so it only affects queries started fresh.
-    """
-    if spark.conf.get(STATE_STORE, None) is None:
-        spark.conf.set(STATE_STORE, ROCKSDB)
+        messages.unpersist()
+    planned = f"{checkpoint}/corrections/batch_id={batch_id}"
+    if not path_exists(spark, planned):
+        write_batch_once(corrected_days(spark, f"{checkpoint}/posts", batch_id, tables), planned)
+    days = spark.read.parquet(planned)
+    for kind in KINDS:
+        C.overwrite_partitions(days.where(F.col("kind") == kind).withColumnRenamed("term", TERM_COLUMN[kind]), tables[kind])
 
 
 def start_summaries(
@@ -132,74 +81,19 @@ def start_summaries(
     tables: dict[str, str],
     checkpoint: str,
     quarantine_path: str | None = None,
-    watermark: str = DEFAULT_WATERMARK,
     trigger: dict | None = None,
-) -> list[StreamingQuery]:
-    """Start the summarizer (and, if a path is given, the quarantine sink)."""
-    trigger = trigger or {"processingTime": SUMMARY_TRIGGER}
-    use_rocksdb_state(messages.sparkSession)
-    counts = window_counts(decoded_stream(messages, watermark))
-    queries = [
-        counts.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{checkpoint}/summaries")
-        .trigger(**trigger)
-        .foreachBatch(lambda df, batch_id: write_ranked(df, batch_id, tables))
-        .start()
-    ]
-    if quarantine_path:
-        queries.append(
-            quarantine_stream(messages, watermark)
-            .writeStream.format("parquet")
-            .option("path", quarantine_path)
-            .option("checkpointLocation", f"{checkpoint}/quarantine")
-            .trigger(**trigger)
-            .start()
-        )
-    return queries
-
-
-def checkpoint_watermark(checkpoint: str) -> dt.datetime | None:
-    """The watermark the last planned micro-batch ran with, read from the offset log.
-
-    Windows ending at or before it have been emitted; later ones are still
-    open in the state store.  None when no batch has run yet.
-    """
-    spark = SparkSession.getActiveSession()
-    log = f"{checkpoint}/offsets"
-    if not path_exists(spark, log):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(log)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit()]
-    if not ids:
-        return None
-    text = spark.read.text(f"{log}/{max(ids)}").collect()
-    meta = json.loads(text[1][0])
-    millis = int(meta.get("batchWatermarkMs", 0))
-    if millis <= 0:
-        return None
-    return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=millis)
-
-
-def open_windows(messages: DataFrame, watermark_at: dt.datetime | None) -> DataFrame:
-    """Summaries of the windows a bounded run left open (``batch_ts`` past the watermark).
-
-    Once a bounded input is consumed these windows are complete; they are
-    ranked from the same records with the batch operators and returned with
-    the stored rows, while the tables keep only what the stream emitted (a
-    resumed stream emits them itself when its watermark passes).
-    """
-    rows = all_summaries(decode_posts(messages.where(F.col("topic") == POST_TOPIC)))
-    if watermark_at is not None:
-        rows = rows.where(F.col("batch_ts") > ts_lit(watermark_at))
-    return rows
+) -> StreamingQuery:
+    """Start the summarizer; undecodable records go to ``quarantine_path`` if given.
 
-
-def read_summary_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """The four summary tables as one relation ``kind, term, total, batch_ts, batch_date``."""
-    parts = [tag_history(spark.table(tables[k]), k, with_batch_id=False) for k in KINDS]
-    return reduce(DataFrame.unionByName, parts)
+    ``checkpoint`` also holds the decoded posts, so a restart with it resumes where the last run stopped.
+    """
+    spark = messages.sparkSession
+    return (
+        messages.writeStream.option("checkpointLocation", f"{checkpoint}/summaries")
+        .trigger(**(trigger or {"processingTime": SUMMARY_TRIGGER}))
+        .foreachBatch(lambda batch, batch_id: summarize_batch(spark, batch, batch_id, tables, checkpoint, quarantine_path))
+        .start()
+    )
 
 
 def stream_summaries(
@@ -207,7 +101,6 @@ def stream_summaries(
     tables_dir: str,
     database: str | None = None,
     checkpoint: str | None = None,
-    watermark: str = DEFAULT_WATERMARK,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the summarizer over everything landed so far and return the four tables.
@@ -221,13 +114,5 @@ def stream_summaries(
     C.ensure_database(spark, db, f"{ckpt}-tables")
     tables = C.ensure_summary_tables(spark, db)
     messages = read_table_stream(spark, tables_dir, "topic_messages", max_files_per_trigger)
-    queries = start_summaries(
-        messages, tables, ckpt, quarantine_path=f"{ckpt}/quarantined", watermark=watermark, trigger={"availableNow": True}
-    )
-    for q in queries:
-        q.awaitTermination()
-    mark = checkpoint_watermark(f"{ckpt}/summaries")
-    stored = read_summary_tables(spark, tables)
-    if mark is not None:
-        stored = stored.where(F.col("batch_ts") <= ts_lit(mark))
-    return stored.unionByName(open_windows(read_topic(spark, tables_dir, topic=None), mark))
+    start_summaries(messages, tables, ckpt, f"{ckpt}/quarantined", {"availableNow": True}).awaitTermination()
+    return read_summary_tables(spark, tables)

@@ -1,128 +1,39 @@
 """Continuous forms of the sliding hashtag ranking and of author sessions.
 
-Both read the topic as a stream, decode and de-duplicate records like the
-summarizer, and aggregate under a watermark in append mode, so each sliding
-window or session is emitted once, when the watermark says it is complete:
-
-* sliding ranking: ``window(ts, 1 hour, 5 minutes)`` counts per first hashtag,
-  ranked top 10 per window end in ``foreachBatch``;
-* sessions: ``session_window(ts, gap)`` per author.  Spark closes a session when
-  the next post is *at or beyond* ``last + gap``; one microsecond is added to
-  the gap so that a post exactly ten minutes after the previous one stays in
-  the session, as in the batch job (timestamps have microsecond precision).
-
-Results go to a Parquet folder with one sub-folder per micro-batch id; a
-replayed micro-batch finds its committed folder and writes nothing, so reruns
-neither lose nor double rows.  A bounded run returns the stored rows plus the
-windows or sessions the final watermark has not closed, computed from the same
-records by the batch jobs.
+Both land the topic's decoded posts as a stream and rank or split what has landed.  A run takes in only
+records that are new since the last one, and a late record counts like any other.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..config import path_exists, prepare_session, run_dir, write_batch_once
-from ..functions.timegrid import ts_lit
+from ..config import prepare_session, run_dir
 from ..operators.hashtags import hashtag_batch_counts, sliding_top
-from ..operators.reports import ranked_top_per_group
 from ..operators.sessions import sessions
-from ..operators.terms import first_hashtag
-from ..sources.messages import decode_posts, extended_only
+from ..sources.messages import extended_only
 from ..sources.streams import read_table_stream
-from ..sources.tables import POST_TOPIC, read_topic
-from .summarizer import DEFAULT_WATERMARK, checkpoint_watermark, decoded_stream
-
-SESSION_GAP = "10 minutes 1 microsecond"
-GAP = dt.timedelta(minutes=10)
-
+from .landing import land_stream, landed_posts
 
-def _write_batch(df: DataFrame, batch_id: int, sink: str) -> None:
-    write_batch_once(df, f"{sink}/batch_id={batch_id}")
 
-
-def _run(stream: DataFrame, sink: str, checkpoint: str, per_batch) -> None:
-    q = (
-        stream.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .foreachBatch(lambda df, batch_id: _write_batch(per_batch(df), batch_id, sink))
-        .start()
-    )
-    q.awaitTermination()
-
-
-def sliding_counts_stream(messages: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Per one-hour window sliding by five minutes: ``window_end, hashtag, total`` (streaming)."""
-    tags = (
-        extended_only(decoded_stream(messages, watermark))
-        .select("ts", first_hashtag("hashtags").alias("hashtag"))
-        .where(F.col("hashtag").isNotNull())
-    )
-    return (
-        tags.groupBy(F.window("ts", "1 hour", "5 minutes").alias("w"), "hashtag")
-        .agg(F.count(F.lit(1)).alias("total"))
-        .select(F.col("w.end").alias("window_end"), "hashtag", "total")
-    )
+def _posts(spark: SparkSession, tables_dir: str, root: str, max_files_per_trigger: int | None) -> DataFrame:
+    prepare_session(spark)
+    messages = read_table_stream(spark, tables_dir, "topic_messages", max_files_per_trigger)
+    land_stream(messages, f"{root}/posts", f"{root}/checkpoint")
+    return landed_posts(spark, f"{root}/posts")
 
 
 def sliding_trending_hashtags_stream(
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str | None = None,
-    watermark: str = DEFAULT_WATERMARK,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The sliding top-10 hashtags, computed by a stream: ``window_end, rank, hashtag, total``."""
-    prepare_session(spark)
+    """The sliding top-10 hashtags over a stream: ``window_end, rank, hashtag, total``."""
     root = out_dir or run_dir(spark, "sliding_trending_hashtags_stream")
-    sink, ckpt = f"{root}/ranked", f"{root}/checkpoint"
-    messages = read_table_stream(spark, tables_dir, "topic_messages", max_files_per_trigger)
-
-    def rank(df: DataFrame) -> DataFrame:
-        return ranked_top_per_group(df, "window_end", "hashtag").select("window_end", "rank", "hashtag", "total")
-
-    _run(sliding_counts_stream(messages, watermark), sink, ckpt, rank)
-    mark = checkpoint_watermark(ckpt)
-    batch = sliding_top(hashtag_batch_counts(decode_posts(read_topic(spark, tables_dir))))
-    if mark is None or not path_exists(spark, sink):
-        return batch
-    stored = spark.read.parquet(sink).select("window_end", "rank", "hashtag", "total").where(F.col("window_end") <= ts_lit(mark))
-    return stored.unionByName(batch.where(F.col("window_end") > ts_lit(mark)))
-
-
-def sessions_stream(messages: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Author sessions as they close: ``screen_name, session_start, session_end, posts`` (streaming)."""
-    posts = extended_only(decoded_stream(messages, watermark)).where(F.col("screen_name").isNotNull())
-    return (
-        posts.groupBy(F.session_window("ts", SESSION_GAP).alias("s"), "screen_name")
-        .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("posts"))
-        .select("screen_name", "session_start", "session_end", "posts")
-    )
+    return sliding_top(hashtag_batch_counts(_posts(spark, tables_dir, root, max_files_per_trigger)))
 
 
 def author_sessions_stream(
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str | None = None,
-    watermark: str = DEFAULT_WATERMARK,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Author sessions computed by a stream: ``screen_name, session_start, session_end, posts``."""
-    prepare_session(spark)
+    """Author sessions over a stream: ``screen_name, session_start, session_end, posts``."""
     root = out_dir or run_dir(spark, "author_sessions_stream")
-    sink, ckpt = f"{root}/sessions", f"{root}/checkpoint"
-    messages = read_table_stream(spark, tables_dir, "topic_messages", max_files_per_trigger)
-    _run(sessions_stream(messages, watermark), sink, ckpt, lambda df: df)
-    mark = checkpoint_watermark(ckpt)
-    posts = extended_only(decode_posts(read_topic(spark, tables_dir).where(F.col("topic") == POST_TOPIC)))
-    batch = sessions(posts)
-    if mark is None or not path_exists(spark, sink):
-        return batch
-    # A session is emitted once the watermark reaches its window end, last post + gap.
-    closed = F.col("session_end") + F.lit(GAP) + F.expr("INTERVAL 1 MICROSECOND") <= ts_lit(mark)
-    stored = spark.read.parquet(sink).select("screen_name", "session_start", "session_end", "posts").where(closed)
-    return stored.unionByName(batch.where(~closed))
+    return sessions(extended_only(_posts(spark, tables_dir, root, max_files_per_trigger)))
