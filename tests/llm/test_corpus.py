@@ -150,6 +150,14 @@ def test_large_group_of_near_copies(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 60 else i for i in range(80)}
 
 
+def test_near_copies_in_divided_lists(spark, monkeypatch):
+    """Sets meet although the lists of their shingles are dealt to several tasks."""
+    monkeypatch.setattr(near_copies, "LIST_SPLIT", 2)
+    texts = [f"{' '.join(prose(i + 600, 13).split())} new{j}" for i in range(20) for j in range(8)]
+    found = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 8 for i in range(160)}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 201)], "a bigint, b bigint")
     assert {tuple(r) for r in components.components(links).collect()} == {(i, 0) for i in range(101)} | {(200, 200), (201, 200)}

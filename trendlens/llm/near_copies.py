@@ -130,9 +130,11 @@ def index_sets(docs: DataFrame, frequency: Broadcast, buckets: int) -> DataFrame
     return docs.select("text").mapInArrow(run, "bucket bigint, postings binary")
 
 
-def match_lists(found: pa.Table) -> pa.Table:
+def match_lists(found: pa.Table, split: int) -> pa.Table:
     """Candidate pairs of the short lists in one bucket, and the members of its long lists.
 
+    Lists of shingles that occur more than 2**``split`` times are dealt to several buckets.  They count as long
+    however few sets are here, since only the later join by shingle sees all of them.
     Rows are ``a, b`` or ``token, a, size, place``: the size of set ``a`` and the shingle's position in it.  Lists are sorted by set size, and a set is paired with its successors.
     """
     raw = [x.as_py() for x in found["postings"]]
@@ -145,8 +147,8 @@ def match_lists(found: pa.Table) -> pa.Table:
     token, node, size, place = token[new], node[new], size[new], place[new]
     starts = np.flatnonzero(np.diff(token, prepend=~token[:1]))
     length = np.repeat(np.diff(starts, append=len(token)), np.diff(starts, append=len(token)))
-    some = (length > 1) & (length <= SHORT)
-    long = length > SHORT
+    long = (length > SHORT) | (token.view(np.uint64) >> np.uint64(58) > split)
+    some = (length > 1) & ~long
     members = token[long], node[long], size[long], place[long]
     token, node, size, place = token[some], node[some], size[some], place[some]
     kept = [np.zeros((0, 2), np.int64)]
@@ -221,7 +223,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     rows = saved(describe_sets(docs, frequency), "shingle_sets")
     first = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"), F.min("bins").alias("bins"))
     first = saved(first, "distinct_sets")
-    matched = saved(index_sets(docs, frequency, buckets).groupBy("bucket").applyInArrow(match_lists, "token bigint, a bigint, b bigint, size bigint, place bigint"), "shingle_matches")
+    split = LIST_SPLIT
+
+    def match(found: pa.Table) -> pa.Table:
+        return match_lists(found, split)
+
+    matched = saved(index_sets(docs, frequency, buckets).groupBy("bucket").applyInArrow(match, "token bigint, a bigint, b bigint, size bigint, place bigint"), "shingle_matches")
     members = matched.where("token is not null").select("token", F.col("a").alias("node"), "size", "place")
     pivots = members.groupBy("token").agg(F.min("node").alias("pivot"))
     starred = members.join(pivots, "token").where("node != pivot")
