@@ -175,6 +175,26 @@ def test_passages(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_dense_runs_beside_edited_text():
+    """A nearly equal passage is found beside text with many edits, and all dense stretches are covered."""
+
+    def kept(n, *edits):
+        return np.array([i for i in range(n) if not any(e - 5 < i <= e for e in edits)])
+
+    assert list(passages.dense_runs(kept(100))) == [(0, 99)]
+    found = list(passages.dense_runs(kept(300, *range(20, 200, 40), *range(205, 300, 10))))
+    assert {i for a, b in found for i in range(a, b + 1)} >= set(range(200))
+    rng = np.random.default_rng(8)
+    for _ in range(40):
+        shared = kept(220, *rng.choice(220, rng.integers(1, 12)))
+        dense = {(a, b) for i, a in enumerate(shared) for j, b in enumerate(shared) if b - a >= 45 and 10 * (j - i + 1) >= 8 * (b - a + 1)}
+        found = list(passages.dense_runs(shared))
+        assert set(found) <= dense
+        if np.diff(shared).max() <= 23:
+            assert {i for a, b in found for i in range(a, b + 1)} == {i for a, b in dense for i in range(a, b + 1)}
+        assert bool(found) == bool(dense)
+
+
 def test_leaks(spark, docs, empty):
     hidden = prose(999, 70)[50:250]
     edited = hidden[:60] + "##" + hidden[62:]
