@@ -175,6 +175,17 @@ def test_passages(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_of_known_lines(spark):
+    """Documents share a passage although earlier ones have each of its lines."""
+    texts = []
+    for i in range(10):
+        passage = prose(i + 800, 50).split()[:50]
+        for k, part in enumerate((passage[:35], passage[15:], passage, passage)):
+            texts.append(f"{prose(4 * i + k + 2000, 60)} {' '.join(part)} {prose(4 * i + k + 3000, 60)}")
+    spans = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1))
+    assert {(r.doc_id, r.kept_in) for r in spans.collect()} == {(4 * i + 3, 4 * i + 2) for i in range(10)}
+
+
 def test_dense_runs_beside_edited_text():
     """A nearly equal passage is found beside text with many edits, and all dense stretches are covered."""
 
