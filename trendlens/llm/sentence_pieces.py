@@ -34,13 +34,13 @@ def model_path(path: str | None = None) -> str:
 
 
 class PieceEncoder:
-    """Encodes each distinct word, with the space before it, once; at most ``capacity`` words are remembered.
+    """Encodes each distinct word, with the space before it, once; at most ``capacity`` words and pairs are remembered.
 
     That needs a model that leaves texts as they are but for one space put before them, and whose pieces have
     spaces only at their beginning and no line ends; others are refused.
     """
 
-    def __init__(self, path: str, capacity: int = 1_000_000):
+    def __init__(self, path: str, capacity: int = 400_000):
         model = SentencePieceProcessor(model_file=path)
         known = [i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.id_of = {model.id_to_piece(i): i for i in known}
@@ -57,9 +57,6 @@ class PieceEncoder:
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in self.reached), p[:1]) for p in self.reached if len(p) > 1}
         self.reached.make_automaton()
         self.capacity = capacity
-        self.forget()
-
-    def forget(self) -> None:
         self.words: dict[int, bytes] = {}
         self.neighbours: dict[tuple[str, str], bool] = {}
 
@@ -119,8 +116,9 @@ class PieceEncoder:
         offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
         starts = word_starts(data, offsets)
         hashes, where, which = distinct(run_hashes(data, starts))
-        if len(self.words) > self.capacity:
-            self.forget()
+        for known in (self.words, self.neighbours):
+            if len(known) > self.capacity:
+                known.clear()
         raw, stops, found = data.tobytes(), np.append(starts[1:], len(data)), []
         for name, a, b in zip(hashes.tolist(), starts[where].tolist(), stops[where].tolist(), strict=True):
             if name not in self.words:
