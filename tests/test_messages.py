@@ -1,6 +1,6 @@
 """Decoding topic records: kept fields, flags and quarantine reasons."""
 
-from builders import at, post_json, topic
+from builders import TOPIC_SCHEMA, at, post_json, topic
 from trendlens.sources.messages import decode_posts, quarantine_records
 from trendlens.streaming.relay import is_object
 
@@ -62,7 +62,10 @@ def test_repeated_record_counts_once_and_retry_counts_again(spark):
 
 
 DECODES = ('{"id":"77"}', '{"id":99999999999999999999}', '{"user":"bob"}', '{"extended_tweet":"text"}', '{"extended_tweet":[]}', '{"extended_tweet":{"entities":{"hashtags":{}}}}', '{"id":8}\n ')
-REJECTED = ("{'id':9}", '{"x":NaN}', '{"id":8} trailing junk', "[1]", "{bad")
+REJECTED = (
+    "{'id':9}", '{"x":NaN}', '{"id":8} trailing junk', "[1]", "{bad", '{"id":1} {"id":2}', '{"id":3}}', '{"id":5}x}', '{"id":6} // }',
+    '{"id":1},{"id":2}', '{"id":1}] junk', '{"id":1},"x":2', "null", " ", '{"id":1},{"_check":7}',
+)
 
 
 def test_exactly_the_json_objects_decode(spark):
@@ -74,3 +77,16 @@ def test_exactly_the_json_objects_decode(spark):
     assert {r.msg_offset for r in quarantine_records(records).collect()} == set(range(len(rows))) - good
     lines = spark.createDataFrame([(i, v) for i, v, _ in rows], "i int, line string")
     assert {r.i for r in lines.where(is_object(lines.line)).collect()} == good
+
+
+def test_bytes_that_are_no_text_are_rejected(spark):
+    values = [b'{"id":1,"x":"\xff\xfe"}', b'{"id":2,"x":"\xc3\xa9"}']  # made up: the first is not UTF-8
+    records = spark.createDataFrame([(i, 0, "feed.extended", v, at(13, 0)) for i, v in enumerate(values)], TOPIC_SCHEMA)
+    assert [r.post_id for r in decode_posts(records).collect()] == [2]
+    assert [r.reason for r in quarantine_records(records).collect()] == ["invalid_json"]
+
+
+def test_any_extended_tweet_but_null_counts(spark):
+    payloads = ['{"extended_tweet":"text"}', '{"extended_tweet":[]}', '{"extended_tweet":{}}', '{"extended_tweet":null}', "{}"]  # made up
+    found = decode_posts(topic(spark, [(i, v, at(13, 0)) for i, v in enumerate(payloads)]))
+    assert [r.is_extended for r in found.orderBy("msg_offset").collect()] == [True, True, True, False, False]

@@ -17,31 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
-HASHTAG_ENTITY = T.StructType([T.StructField("text", T.StringType())])
-
-# Read as text first, so that any JSON object decodes, whatever the type of its fields.
-POST_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in ("id", "created_at", "lang", "user", "extended_tweet", CORRUPT)]
-)
-
-EXTENDED_SCHEMA = T.StructType(
-    [
-        T.StructField("full_text", T.StringType()),
-        T.StructField("entities", T.StructType([T.StructField("hashtags", T.ArrayType(HASHTAG_ENTITY))])),
-    ]
-)
-
-MENTIONS_SCHEMA = "entities STRUCT<user_mentions: ARRAY<STRUCT<screen_name: STRING>>>"
+# A field of another type than declared reads as null.
+POST_FIELDS = """id BIGINT, created_at STRING, lang STRING, user STRUCT<screen_name: STRING>, extended_tweet STRUCT<
+    full_text: STRING, entities: STRUCT<hashtags: ARRAY<STRUCT<text: STRING>>, user_mentions: ARRAY<STRUCT<screen_name: STRING>>>>"""
 
 # Only what JSON itself allows; Spark's reader would also take 'id' for "id" and NaN for a number.
-STRICT_JSON = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 RECORD_KEY = ("kafka_partition", "msg_offset")
 
@@ -62,38 +43,45 @@ CREATED_AT_SHAPE = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
-def parse_payload(value: Column | str = "value") -> Column:
-    """The payload as a struct of the declared fields (permissive mode)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), POST_SCHEMA, STRICT_JSON)
-
+def parse_object(text: Column, fields: str) -> Column:
+    """``text`` as a struct of ``fields``, or null unless it is one JSON object in UTF-8 and nothing else.
 
-def is_decodable(parsed: Column, value: Column) -> Column:
-    """A record decodes when its payload is a well-formed JSON object with nothing after it."""
-    return value.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull() & ends_object(value)
+    Spark's reader ignores what follows a value.  So the text becomes the first entry of a list that ends with a
+    checksum of the text: only if the list has two entries and the last one is that checksum, the text was one value.
+    """
+    check = F.xxhash64(text)
+    listed = F.concat(F.lit("["), text, F.lit(',{"_check":'), check.cast("string"), F.lit("}]"))
+    entries = F.from_json(listed, f"ARRAY<STRUCT<{fields}, _check: BIGINT>>", STRICT_JSON)
+    return F.when(F.is_valid_utf8(text) & (F.size(entries) == 2) & (F.get(entries, 1)["_check"] == check), F.get(entries, 0))
 
 
-def ends_object(value: Column) -> Column:
-    """Whether the last character but for white space is a closing brace; the JSON reader ignores what follows an object."""
-    return F.rtrim(value.cast("string"), F.lit(" \t\r\n")).endswith("}")
+def parse_payload(value: Column | str = "value") -> Column:
+    """The payload as a struct of :data:`POST_FIELDS`, null if it is not a JSON object."""
+    v = F.col(value) if isinstance(value, str) else value
+    return parse_object(v.cast("string"), POST_FIELDS)
 
 
-def reject_reason(parsed: Column, value: Column) -> Column:
+def reject_reason(value: Column) -> Column:
     """``null_value`` or ``invalid_json`` for a record that does not decode, else null."""
-    return F.when(value.isNull(), F.lit("null_value")).when(~is_decodable(parsed, value), F.lit("invalid_json"))
+    return F.when(value.isNull(), F.lit("null_value")).when(parse_object(value.cast("string"), "id STRING").isNull(), F.lit("invalid_json"))
+
+
+def is_extended(parsed: Column, value: Column) -> Column:
+    """Whether the payload has an ``extended_tweet``; the text is looked at again only where it is no object."""
+    other = F.get_json_object(value.cast("string"), "$.extended_tweet").isNotNull()
+    return F.when(parsed["extended_tweet"].isNotNull(), F.lit(True)).otherwise(other)
 
 
-def post_fields(parsed: Column) -> list[Column]:
+def post_fields(parsed: Column, value: Column) -> list[Column]:
     """Flat post columns from a parsed payload."""
-    ext = F.from_json(parsed["extended_tweet"], EXTENDED_SCHEMA)
-    tags = F.transform(ext["entities"]["hashtags"], lambda h: h["text"])
+    entities = parsed["extended_tweet"]["entities"]
     return [
-        parsed["id"].try_cast("bigint").alias("post_id"),
-        F.get_json_object(parsed["user"], "$.screen_name").alias("screen_name"),
-        parsed["extended_tweet"].isNotNull().alias("is_extended"),
-        ext["full_text"].alias("full_text"),
-        F.coalesce(tags, F.array().cast(T.ArrayType(T.StringType()))).alias("hashtags"),
-        F.from_json(parsed["extended_tweet"], MENTIONS_SCHEMA)["entities"]["user_mentions"]["screen_name"].alias("mentions"),
+        parsed["id"].alias("post_id"),
+        parsed["user"]["screen_name"].alias("screen_name"),
+        is_extended(parsed, value).alias("is_extended"),
+        parsed["extended_tweet"]["full_text"].alias("full_text"),
+        F.coalesce(entities["hashtags"]["text"], F.array().cast(T.ArrayType(T.StringType()))).alias("hashtags"),
+        entities["user_mentions"]["screen_name"].alias("mentions"),
         parsed["lang"].alias("lang"),
         parsed["created_at"].alias("created_at"),
     ]
@@ -107,18 +95,17 @@ def decode_records(messages: DataFrame, ts_col: str = "arrived_at") -> DataFrame
 
     One projection parses each payload and takes the fields and a
     decodability flag from it (a shared subexpression, parsed once); the
-    de-duplicating shuffle then moves only the fields a job reads (unused
-    ones are pruned, down to the JSON schema), and the flag is tested after
+    de-duplicating shuffle then moves only the fields a job reads, and the flag is tested after
     the shuffle, where the filter cannot be pushed below the parse and run it
     a second time.  Copies of one record are identical, so which copy
     survives is immaterial; their time is part of the key, so that a report's
     time range reaches the scan.
     """
     parsed = parse_payload("value")
-    ok = is_decodable(parsed, F.col("value")).alias("_ok")
+    ok = parsed.isNotNull().alias("_ok")
     return (
         messages.where(F.col("value").isNotNull())
-        .select("kafka_partition", "msg_offset", F.col(ts_col).alias("ts"), ok, *post_fields(parsed))
+        .select("kafka_partition", "msg_offset", F.col(ts_col).alias("ts"), ok, *post_fields(parsed, F.col("value")))
         .dropDuplicates([*RECORD_KEY, "ts"])
         .where(F.col("_ok"))
         .drop("_ok")
@@ -142,8 +129,7 @@ def quarantine_records(messages: DataFrame, keep_value: bool = True) -> DataFram
     anything that is not a JSON object.
     """
     value = F.col("value")
-    parsed = parse_payload(value)
-    cols = ["kafka_partition", "msg_offset", "arrived_at", reject_reason(parsed, value).alias("reason")]
+    cols = ["kafka_partition", "msg_offset", "arrived_at", reject_reason(value).alias("reason")]
     if keep_value:
         cols.append("value")
     return (

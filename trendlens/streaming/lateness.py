@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import prepare_session, run_dir, write_batch_once
 from ..operators.records import summary_lateness
-from ..sources.messages import RECORD_KEY, is_decodable, parse_payload
+from ..sources.messages import RECORD_KEY, parse_object
 from ..sources.streams import read_table_stream
 from ..sources.tables import POST_TOPIC
 
@@ -21,8 +21,7 @@ def stream_summaries_lateness(
     """
     prepare_session(spark)
     root = out_dir or run_dir(spark, "stream_summaries_lateness")
-    parsed = parse_payload("value")
-    is_post = F.coalesce(is_decodable(parsed, F.col("value")) & parsed["extended_tweet"].isNotNull(), F.lit(False))
+    is_post = parse_object(F.col("value").cast("string"), "extended_tweet STRING")["extended_tweet"].isNotNull()
     records = read_table_stream(spark, tables_dir, "topic_messages", max_files_per_trigger).where(F.col("topic") == POST_TOPIC)
     writer = records.select(*RECORD_KEY, "arrived_at", is_post.alias("is_post")).writeStream
     writer = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)

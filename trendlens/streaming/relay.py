@@ -25,12 +25,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import path_exists, prepare_session, run_dir, write_batch_once
 from ..functions.timegrid import interval_start
 from ..operators.reports import top_k_per_group
-from ..sources.messages import STRICT_JSON, ends_object
+from ..sources.messages import parse_object
 from ..sources.streams import read_table_stream
 from ..sources.tables import POST_TOPIC, read_feed
 
@@ -40,24 +39,15 @@ RELAY_TRIGGER = "600 seconds"
 SINK_COLUMNS = ("feed_seq", "received_at", "cycle_start", "post_id", "value")
 SINK_SCHEMA = "feed_seq BIGINT, received_at TIMESTAMP, cycle_start TIMESTAMP, post_id BIGINT, value STRING, batch_id BIGINT"
 
-# Only the fields that classify a line; string-typed, so any JSON value fits.
-LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("extended_tweet", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
-
 
 def parse_line(line: Column) -> Column:
-    """A feed line parsed just enough to classify it."""
-    return F.from_json(line, LINE_SCHEMA, STRICT_JSON)
+    """A feed line parsed just enough to classify it, null if it is not a JSON object; an ``extended_tweet`` may be any value."""
+    return parse_object(line, "extended_tweet STRING")
 
 
 def is_object(line: Column) -> Column:
-    """True when a line is a well-formed JSON object."""
-    p = parse_line(line)
-    return (line != F.lit("")) & p.isNotNull() & p["_corrupt_record"].isNull() & ends_object(line)
+    """Whether a line is one JSON object."""
+    return parse_line(line).isNotNull()
 
 
 def line_class(line: Column) -> Column:
@@ -92,8 +82,7 @@ def cycle_stats(feed: DataFrame, cap: int = CYCLE_CAP) -> DataFrame:
 def qualifying(feed: DataFrame) -> DataFrame:
     """``feed_seq, received_at, cycle_start, post_id, value`` of extended lines."""
     line = F.col("line")
-    p = parse_line(line)
-    return feed.where(is_object(line) & p["extended_tweet"].isNotNull()).select(
+    return feed.where(parse_line(line)["extended_tweet"].isNotNull()).select(
         "feed_seq",
         "received_at",
         interval_start("received_at", CYCLE_MINUTES).alias("cycle_start"),
