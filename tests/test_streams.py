@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from trendlens.config import write_batch_once
+from trendlens.config import write_batch_once, write_batch_parts
 from trendlens.operators.summaries import all_summaries
 from trendlens.sources import catalog as C
 from trendlens.sources.messages import decode_posts
@@ -40,7 +40,8 @@ def test_summaries_stream_equals_batch_in_many_triggers(spark, sf0001, tmp_path)
     assert again == expected
     from trendlens.sources.messages import quarantine_records
 
-    quarantined = spark.read.parquet(f"{ckpt}/quarantined").select("kafka_partition", "msg_offset", "reason")
+    bad_schema = "kafka_partition INT, msg_offset BIGINT, reason STRING"
+    quarantined = spark.read.schema(bad_schema).parquet(f"{ckpt}/quarantined").select("kafka_partition", "msg_offset", "reason")
     batch_bad = quarantine_records(read_topic(spark, sf0001)).select("kafka_partition", "msg_offset", "reason")
     assert _rows(quarantined) == _rows(batch_bad)
 
@@ -78,6 +79,33 @@ def test_summarizer_finishes_a_replacement_that_broke_off(spark, tmp_path, monke
     assert sorted(r.total for r in spark.table(tables["author"]).collect()) == [1, 2]
 
 
+def test_a_trigger_opens_only_the_hours_it_touches(spark, tmp_path):
+    db = "stream_test_hours"
+    C.ensure_database(spark, db, str(tmp_path / "wh"))
+    tables, ckpt = C.ensure_summary_tables(spark, db), str(tmp_path / "ckpt")
+
+    def batch(i, hour):
+        return B.topic(spark, [(i, B.post_json("ann", "flu", ["a"], i), B.at(hour, 1)), (i + 50, "{bad", B.at(hour, 1))])  # made up
+
+    for i in range(5):
+        summarizer.summarize_batch(spark, batch(i, i), i, tables, ckpt, f"{ckpt}/quarantined")
+    for folder in ("posts", "quarantined"):  # files that no reader could open
+        for hour in range(4):
+            for file in (tmp_path / "ckpt" / folder / f"arrived_hour=2025-11-04-0{hour}" / f"batch_id={hour}").glob("*.parquet"):
+                file.write_bytes(b"unreadable")
+    summarizer.summarize_batch(spark, batch(5, 4), 5, tables, ckpt, f"{ckpt}/quarantined")
+    assert sorted(r.total for r in spark.table(tables["author"]).collect()) == [1, 1, 1, 1, 2]
+
+
+def test_a_replayed_batch_adds_only_the_missing_hours(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "i INT, hour STRING")
+    assert sorted(write_batch_parts(rows, str(tmp_path), "hour", 0)) == ["a", "b"]
+    (tmp_path / "hour=b" / "batch_id=0").rename(tmp_path / "_lost")  # as if the first attempt had broken off
+    for _ in range(2):
+        assert sorted(write_batch_parts(rows, str(tmp_path), "hour", 0)) == ["a", "b"]
+        assert spark.read.parquet(str(tmp_path)).count() == 2
+
+
 def test_half_written_batches_do_not_show(spark, tmp_path):
     sink = str(tmp_path / "sink")
     fail = F.udf(lambda i: i if i < 3 else 1 // 0, "long")

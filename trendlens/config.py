@@ -79,3 +79,27 @@ def write_batch_once(df, folder: str, partition_by: tuple[str, ...] = ()) -> boo
     if not files.rename(new_path(attempt), new_path(folder)):
         raise OSError(f"cannot move {attempt} to {folder}")
     return True
+
+
+def write_batch_parts(df, folder: str, part: str, batch_id: int) -> list[str]:
+    """Write a micro-batch's rows to ``<part>=<value>/batch_id=<id>`` below ``folder``; return the values of ``part``.
+
+    Every such folder appears only when complete.  A replayed batch adds those that a broken-off attempt left out.
+    """
+    spark = df.sparkSession
+    attempt = f"{folder}/_attempts/{uuid.uuid4().hex}"
+    df.write.partitionBy(part).parquet(attempt)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = new_path(attempt).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    values = []
+    for found in files.listStatus(new_path(attempt)):
+        name = found.getPath().getName()
+        if not name.startswith(f"{part}="):
+            continue
+        values.append(name.partition("=")[2])
+        target = new_path(f"{folder}/{name}/batch_id={batch_id}")
+        if not files.exists(target):
+            files.mkdirs(target.getParent())
+            if not files.rename(found.getPath(), target):
+                raise OSError(f"cannot move {found.getPath()} to {target}")
+    return values

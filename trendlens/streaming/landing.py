@@ -1,34 +1,50 @@
 """Decoded posts kept by the streaming jobs, so that a late post can correct an earlier result.
 
-Every micro-batch adds one folder ``batch_id=<id>``, split by the hour of arrival.  No watermark is involved:
-a post counts however late it comes.  A redelivered record may be stored again, and :func:`landed_posts` drops it.
+Posts lie in one folder for each hour of arrival and in that in one for each micro-batch, so a trigger opens only the
+hours that it needs, however old the stream is.  No watermark is involved: a post counts however late it comes.  A
+redelivered record may be stored again, and :func:`landed_posts` drops it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import write_batch_once
+from ..config import path_exists, write_batch_parts
 from ..sources.messages import RECORD_KEY, decode_posts
 from ..sources.tables import POST_TOPIC
 
-SCHEMA = """kafka_partition INT, msg_offset BIGINT, post_id BIGINT, ts TIMESTAMP, screen_name STRING, is_extended BOOLEAN,
-    full_text STRING, hashtags ARRAY<STRING>, batch_id BIGINT, arrived_hour STRING"""
+HOUR_FORMAT = "yyyy-MM-dd-HH"
+POST_SCHEMA = """kafka_partition INT, msg_offset BIGINT, post_id BIGINT, ts TIMESTAMP, screen_name STRING, is_extended BOOLEAN,
+    full_text STRING, hashtags ARRAY<STRING>"""
 
 
-def land_posts(messages: DataFrame, batch_id: int, folder: str) -> None:
-    """Store the decodable records of one micro-batch, once."""
-    posts = decode_posts(messages.where(F.col("topic") == POST_TOPIC))
-    hour = F.date_format("ts", "yyyy-MM-dd-HH").alias("arrived_hour")
-    write_batch_once(posts.select("*", hour), f"{folder}/batch_id={batch_id}", ("arrived_hour",))
+def hour_of(ts: Column | str) -> Column:
+    """The name of an hour's folder."""
+    return F.date_format(ts, HOUR_FORMAT)
+
+
+def land(rows: DataFrame, ts: str, batch_id: int, folder: str) -> list[str]:
+    """Store a micro-batch's rows, once, by the hour of ``ts``; return the hours that it has."""
+    return write_batch_parts(rows.withColumn("arrived_hour", hour_of(ts)), folder, "arrived_hour", batch_id)
+
+
+def landed(spark: SparkSession, folder: str, schema: str, hours: list[str] | None = None) -> DataFrame:
+    """Stored rows with their ``batch_id``, of some hours if given; other hours are not even listed."""
+    wanted = [folder] if hours is None else [f"{folder}/arrived_hour={h}" for h in hours]
+    wanted = [path for path in wanted if path_exists(spark, path)]
+    schema = f"{schema}, arrived_hour STRING, batch_id BIGINT"
+    return spark.read.schema(schema).option("basePath", folder).parquet(*wanted) if wanted else spark.createDataFrame([], schema)
+
+
+def land_posts(messages: DataFrame, batch_id: int, folder: str) -> list[str]:
+    """Store the decodable records of one micro-batch, once; return their hours of arrival."""
+    return land(decode_posts(messages.where(F.col("topic") == POST_TOPIC)), "ts", batch_id, folder)
 
 
 def landed_posts(spark: SparkSession, folder: str, hours: list[str] | None = None, last_batch: int | None = None) -> DataFrame:
     """Distinct stored posts, of some arrival ``hours`` and up to a micro-batch if given."""
-    posts = spark.read.schema(SCHEMA).parquet(folder)
-    if hours is not None:
-        posts = posts.where(F.col("arrived_hour").isin(hours))
+    posts = landed(spark, folder, POST_SCHEMA, hours)
     if last_batch is not None:
         posts = posts.where(F.col("batch_id") <= last_batch)
     return posts.dropDuplicates(list(RECORD_KEY))
@@ -37,4 +53,4 @@ def landed_posts(spark: SparkSession, folder: str, hours: list[str] | None = Non
 def land_stream(messages: DataFrame, folder: str, checkpoint: str) -> None:
     """Store all posts that have arrived since the last run with this ``checkpoint``."""
     writer = messages.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    writer.foreachBatch(lambda batch, batch_id: land_posts(batch, batch_id, folder)).start().awaitTermination()
+    writer.foreachBatch(lambda batch, batch_id: land_posts(batch, batch_id, folder) and None).start().awaitTermination()

@@ -26,7 +26,7 @@ from ..sources import catalog as C
 from ..sources.messages import RECORD_KEY, quarantine_records
 from ..sources.streams import read_table_stream
 from ..sources.tables import KINDS, POST_TOPIC, TERM_COLUMN, tag_history
-from .landing import land_posts, landed_posts
+from .landing import POST_SCHEMA, hour_of, land, land_posts, landed, landed_posts
 
 SUMMARY_TRIGGER = "300 seconds"
 
@@ -39,18 +39,19 @@ def read_summary_tables(spark: SparkSession, tables: dict[str, str], with_batch_
 def set_aside(messages: DataFrame, batch_id: int, folder: str) -> None:
     """Store the micro-batch's undecodable records with their reason, leaving out redelivered ones."""
     spark = messages.sparkSession
-    bad = quarantine_records(messages.where(F.col("topic") == POST_TOPIC))
-    if batch_id > 0 and path_exists(spark, folder):
-        known = spark.read.schema(bad.schema).parquet(folder)
-        bad = bad.join(known.select(*RECORD_KEY), list(RECORD_KEY), "left_anti")
-    write_batch_once(bad, f"{folder}/batch_id={batch_id}")
-
-
-def corrected_days(spark: SparkSession, posts_folder: str, batch_id: int, tables: dict[str, str]) -> DataFrame:
-    """What the tables must hold, after this micro-batch, for each day that it brought posts for."""
-    new = landed_posts(spark, f"{posts_folder}/batch_id={batch_id}").select(batch_end("ts").alias("batch_ts"), F.date_format("ts", "yyyy-MM-dd-HH").alias("hour"))
-    changed = new.select("batch_ts").distinct()
-    hours = [r[0] for r in new.select("hour").distinct().collect()]
+    bad = quarantine_records(messages.where(F.col("topic") == POST_TOPIC)).persist()
+    try:
+        hours = [r[0] for r in bad.select(hour_of("arrived_at")).distinct().collect()]
+        known = landed(spark, folder, "kafka_partition INT, msg_offset BIGINT", hours).where(F.col("batch_id") < batch_id)
+        land(bad.join(known.select(*RECORD_KEY), list(RECORD_KEY), "left_anti"), "arrived_at", batch_id, folder)
+    finally:
+        bad.unpersist()
+
+
+def corrected_days(spark: SparkSession, posts_folder: str, hours: list[str], batch_id: int, tables: dict[str, str]) -> DataFrame:
+    """What the tables must hold, after this micro-batch with posts of some ``hours``, for each day that it changes."""
+    new = landed(spark, posts_folder, POST_SCHEMA, hours).where(F.col("batch_id") == batch_id)
+    changed = new.select(batch_end("ts").alias("batch_ts")).distinct()
     days = [r[0] for r in changed.select(utc_date("batch_ts")).distinct().collect()]
     posts = landed_posts(spark, posts_folder, hours, batch_id)
     posts = posts.withColumn("batch_ts", batch_end("ts")).join(changed, "batch_ts", "left_semi")
@@ -63,14 +64,16 @@ def summarize_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tab
     """Take one micro-batch of topic records into the summary tables; a replay gives the same tables."""
     messages.persist()
     try:
-        land_posts(messages, batch_id, f"{checkpoint}/posts")
+        hours = land_posts(messages, batch_id, f"{checkpoint}/posts")
         if quarantine_path:
             set_aside(messages, batch_id, quarantine_path)
     finally:
         messages.unpersist()
+    if not hours:
+        return
     planned = f"{checkpoint}/corrections/batch_id={batch_id}"
     if not path_exists(spark, planned):
-        write_batch_once(corrected_days(spark, f"{checkpoint}/posts", batch_id, tables), planned)
+        write_batch_once(corrected_days(spark, f"{checkpoint}/posts", hours, batch_id, tables), planned)
     days = spark.read.parquet(planned)
     for kind in KINDS:
         C.overwrite_partitions(days.where(F.col("kind") == kind).withColumnRenamed("term", TERM_COLUMN[kind]), tables[kind])
