@@ -3,7 +3,7 @@
 import pytest
 
 from oracle_compare import diff, duck_connection, duck_rows, spark_rows
-from trendlens.plans import explore, live, stored
+from trendlens.plans import explore, feed, live, sql_functions, stored
 from trendlens.plans import oracle_sql as O
 from trendlens.streaming import relay, summarizer
 
@@ -59,6 +59,11 @@ CASES = [
     (relay.relay_cycle_stats, O.RELAY_CYCLE_STATS),
     (relay.relay_extended_posts, O.RELAYED_POSTS),
     (summarizer.stream_summaries, O.STREAMED_SUMMARIES),
+    (explore.rank_when_posted, O.RANK_WHEN_POSTED),
+    (explore.overlapping_sessions, O.OVERLAPPING_SESSIONS),
+    (feed.volume_cube, O.VOLUME_CUBE),
+    (stored.summary_drift, O.SUMMARY_DRIFT),
+    (sql_functions.trending_sql, O.TRENDING_SQL),
 ]
 
 

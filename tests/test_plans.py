@@ -1,9 +1,10 @@
 """Physical plans: built-in expressions only, pushed filters, per-batch limits, pruned partitions."""
 
-from trendlens.plans import live, stored
+from trendlens.plans import live, sql_functions, stored
 
 
 def _plan(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -48,7 +49,13 @@ def test_stored_report_prunes_date_partitions(spark, sf0001):
 
 
 def test_report_time_range_reaches_the_scan(spark, sf0001):
-    jobs = (live.trending_hashtags, live.trending_keywords, live.top_authors, live.watchlist_report, live.exact_trending_hashtags, live.truncation_loss)
+    jobs = (live.trending_hashtags, live.trending_keywords, live.top_authors, live.watchlist_report, live.exact_trending_hashtags, live.truncation_loss, live.watchlist_by_day)
     for job in jobs:
-        pushed = _plan(job(spark, sf0001)).split("PushedFilters: ")[1].split("]")[0]
-        assert "IsNotNull(arrived_at)" in pushed, job.__name__
+        pushed = _plan(job(spark, sf0001)).split("PushedFilters: ")[1].split(", ReadSchema")[0]
+        assert "GreaterThanOrEqual(arrived_at,2025-11-04 " in pushed and "LessThan(arrived_at,2025-11-04 14:00:00.0)" in pushed, job.__name__
+
+
+def test_sql_function_reads_only_its_range(spark, sf0001):
+    sql_functions.register_trending(spark, sf0001)
+    plan = _plan(spark.sql(f"SELECT * FROM trending(TIMESTAMP'{live.LIVE_AS_OF}', 1, 10)"))
+    assert "GreaterThanOrEqual(arrived_at,2025-11-04 12:55:00.0)" in plan and "NestedLoop" not in plan

@@ -88,3 +88,14 @@ def merge_batches(stored: DataFrame, new: DataFrame) -> DataFrame:
     covered = new.select("kind", "batch_ts").distinct()
     kept = stored.join(covered, ["kind", "batch_ts"], "left_anti")
     return kept.select(*stored.columns).unionByName(new.select(*stored.columns))
+
+
+def drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Rows of which the two relations hold different numbers of copies, with ``stored_rows`` and ``recomputed_rows``.
+
+    Both have the same columns; nulls equal nulls.  The counts are added up before anything is shuffled.
+    """
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    sides = stored.select("*", one.alias("s"), none.alias("r")).unionByName(recomputed.select("*", none.alias("s"), one.alias("r")))
+    counts = sides.groupBy(*stored.columns).agg(F.sum("s").alias("stored_rows"), F.sum("r").alias("recomputed_rows"))
+    return counts.where("stored_rows != recomputed_rows")

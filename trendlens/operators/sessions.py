@@ -17,12 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.timegrid import MICROS_PER_SECOND
 
 
-def sessions(posts: DataFrame, gap_minutes: int = 10, author: str = "screen_name", ts: str = "ts") -> DataFrame:
-    """``screen_name, session_start, session_end, posts``.
-
-    A post starts a new session when it comes more than ``gap_minutes`` after
-    the author's previous post; exactly ``gap_minutes`` stays in the session.
-    """
+def session_blocks(posts: DataFrame, gap_minutes: int = 10, author: str = "screen_name", ts: str = "ts") -> DataFrame:
+    """``a, block, first, last, n, sid``: each author's posts per block, with the number of their session."""
     gap_us = gap_minutes * 60 * MICROS_PER_SECOND
     blocks = (
         posts.select(F.col(author).alias("a"), F.col(ts).alias("t"))
@@ -38,9 +34,51 @@ def sessions(posts: DataFrame, gap_minutes: int = 10, author: str = "screen_name
         .when(F.unix_micros("first") - F.unix_micros(prev_last) > F.lit(gap_us), 1)
         .otherwise(0),
     )
-    numbered = starts.withColumn("sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return starts.withColumn("sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def sessions(posts: DataFrame, gap_minutes: int = 10, author: str = "screen_name", ts: str = "ts") -> DataFrame:
+    """``screen_name, session_start, session_end, posts``.
+
+    A post starts a new session when it comes more than ``gap_minutes`` after
+    the author's previous post; exactly ``gap_minutes`` stays in the session.
+    """
     return (
-        numbered.groupBy("a", "sid")
+        session_blocks(posts, gap_minutes, author, ts)
+        .groupBy("a", "sid")
         .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").cast("long").alias("posts"))
         .select(F.col("a").alias(author), "session_start", "session_end", "posts")
     )
+
+
+def session_hashtags(posts: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """``screen_name, hashtag, session_start, session_end``: the first hashtags that each session's posts have."""
+    gap_us = gap_minutes * 60 * MICROS_PER_SECOND
+    whole = Window.partitionBy("a", "sid")
+    spans = session_blocks(posts, gap_minutes).select(
+        F.col("a").alias("screen_name"), "block", F.min("first").over(whole).alias("session_start"), F.max("last").over(whole).alias("session_end")
+    )
+    block = F.floor(F.unix_micros("ts") / F.lit(gap_us)).alias("block")
+    tags = posts.select("screen_name", block, F.get("hashtags", 0).alias("hashtag")).where("hashtag is not null").distinct()
+    return tags.join(spans, ["screen_name", "block"]).drop("block").distinct()
+
+
+def overlaps(held: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """``author_a, author_b, hashtag, overlaps, shared_seconds`` for authors with sessions at the same time that share a hashtag.
+
+    Of two sessions that overlap, one starts while the other goes on.  So each stands once in the time bucket where it
+    starts and once in every bucket that it covers, and a pair meets exactly once, in the bucket of the later start.
+    """
+    width = bucket_minutes * 60 * MICROS_PER_SECOND
+    first, last = (F.floor(F.unix_micros(ts) / width) for ts in ("session_start", "session_end"))
+    session = [F.col("screen_name").alias("name"), F.unix_micros("session_start").alias("start"), F.unix_micros("session_end").alias("end")]
+    going = held.select("hashtag", F.explode(F.sequence(first, last)).alias("bucket"), F.struct(*session).alias("x"))
+    starting = held.select("hashtag", first.alias("bucket"), F.struct(*session).alias("y"))
+    x, y = F.col("x"), F.col("y")
+    earlier = (x["start"] < y["start"]) | ((x["start"] == y["start"]) & (x["name"] < y["name"]))
+    met = going.join(starting, ["hashtag", "bucket"]).where((x["name"] != y["name"]) & (y["start"] <= x["end"]) & earlier)
+    both = (F.least(x["end"], y["end"]) - y["start"]).alias("both")
+    pairs = met.select(F.least(x["name"], y["name"]).alias("author_a"), F.greatest(x["name"], y["name"]).alias("author_b"), "hashtag", both)
+    return pairs.groupBy("author_a", "author_b", "hashtag").agg(
+        F.count("*").alias("overlaps"), (F.sum("both") / F.lit(float(MICROS_PER_SECOND))).alias("shared_seconds")
+    )

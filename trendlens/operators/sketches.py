@@ -128,3 +128,19 @@ def uniform_sample_per_group(
     """
     w = Window.partitionBy(group).orderBy(record_hash(seed, key), *[F.col(c) for c in key])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= size).drop("_rn")
+
+
+def audience_overlaps(audiences: DataFrame, log_size: int = 16) -> DataFrame:
+    """``tag_a, tag_b, shared_est, either_est`` for every two hashtags of ``audiences`` (``hashtag, screen_name``).
+
+    One theta sketch per hashtag keeps at most ``2**log_size`` hashed names, so audiences up to that size are exact and the
+    error for larger ones is about ``1 / sqrt(2**log_size)`` of either audience (0.4 %).  Meant for some dozen hashtags:
+    their sketches meet in one row.
+    """
+    sketches = audiences.groupBy("hashtag").agg(F.theta_sketch_agg("screen_name", log_size).alias("names"))
+    row = sketches.agg(F.sort_array(F.collect_list(F.struct("hashtag", "names"))).alias("tags"))
+    firsts = row.select("tags", F.posexplode("tags").alias("place", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("tags", F.col("place") + 2, F.size("tags"))).alias("b"))
+    both, either = F.theta_intersection("a.names", "b.names"), F.theta_union("a.names", "b.names", log_size)
+    estimates = [F.theta_sketch_estimate(s).cast("double").alias(name) for s, name in ((both, "shared_est"), (either, "either_est"))]
+    return pairs.select(F.col("a.hashtag").alias("tag_a"), F.col("b.hashtag").alias("tag_b"), *estimates)

@@ -13,10 +13,12 @@ from ..operators import hashtags as HT
 from ..operators import reports as R
 from ..operators import terms as TM
 from ..operators.records import late_arrivals as _late_arrivals
-from ..operators.sessions import sessions
+from ..operators.sessions import overlaps, session_hashtags, sessions
+from ..operators.sketches import audience_overlaps
+from ..operators.summaries import count_terms, top_per_batch
 from ..sources.messages import RECORD_KEY, extended_only
 from ..sources.tables import read_topic
-from .live import LIVE_AS_OF, in_live_hour, posts_of, records_of
+from .live import LIVE_AS_OF, in_live_hour, posts_of, records_of, trending_hashtags
 
 
 def hashtag_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,3 +159,21 @@ def account_influence(spark: SparkSession, tables_dir: str, damping: float = 0.8
     return ranks.join(mentioned, "node", "left").select(
         F.col("node").alias("screen_name"), (F.col("rank") / ranks.agg(F.sum("rank")).scalar()).alias("rank"), F.coalesce("mentioned_by", F.lit(0)).alias("mentioned_by")
     )
+
+
+def rank_when_posted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each post with a hashtag, the latest rank that the hashtag held in the five-minute summaries before it."""
+    tagged = TM.first_hashtags(posts_of(spark, tables_dir))
+    return HT.rank_when_posted(tagged, top_per_batch(count_terms(tagged, "hashtag"), "hashtag")).select(*RECORD_KEY, "hashtag", "ts", "ranked_at", "rank")
+
+
+def overlapping_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 10) -> DataFrame:
+    """Pairs of authors whose posting sessions overlap in time and share a hashtag, which may be a concerted push."""
+    return overlaps(session_hashtags(extended_only(posts_of(spark, tables_dir)), gap_minutes))
+
+
+def hashtag_audience_overlap(spark: SparkSession, tables_dir: str, as_of: str = LIVE_AS_OF) -> DataFrame:
+    """Roughly how many authors every two trending hashtags share, and how many use either."""
+    posts = extended_only(posts_of(spark, tables_dir)).select("screen_name", F.get("hashtags", 0).alias("hashtag"))
+    trending = trending_hashtags(spark, tables_dir, as_of).select("hashtag")
+    return audience_overlaps(posts.where("screen_name is not null").join(trending, "hashtag", "left_semi"))

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import prepare_session, run_dir, run_suffix
+from ..functions.timegrid import utc_date
 from ..operators import reports as R
 from ..sources import catalog as C
 from ..sources.csv_reports import export_csv, read_csv_report
-from ..sources.messages import RECORD_KEY
+from ..sources.messages import RECORD_KEY, parse_object
 from ..sources.streams import read_table_stream
 from ..sources.tables import KINDS, POST_TOPIC, TERM_COLUMN, read_feed, read_table, table_path
 from ..streaming import relay, summarizer
@@ -47,6 +48,27 @@ def _is_post(line: Column) -> Column:
     return F.coalesce(relay.is_object(line) & ~F.array_contains(keys, "delete") & ~F.array_contains(keys, "limit"), F.lit(False))
 
 
+def json_text(line: Column, found: Column, name: str) -> Column:
+    """The string field ``name``, which Spark read as ``found``; null if the JSON value is a number, boolean, list or object.
+
+    Only texts that could stand for one of those are looked at again.
+    """
+    value = F.try_variant_get(F.try_parse_json(line), f"$.{name}", "variant")
+    is_text = F.schema_of_variant(value) == "STRING"
+    return F.when(~found.rlike(r"^(true$|false$|[-0-9\[{])") | is_text, found)
+
+
+def volume_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed posts by day, language and extended or not, with all subtotals; the ``all_`` flags tell those from missing values."""
+    prepare_session(spark)
+    post, line = parse_object(F.col("line"), "lang STRING, extended_tweet STRING"), F.col("line")
+    posts = read_feed(spark, tables_dir).where(_is_post(line)).select(
+        utc_date("received_at").alias("day"), json_text(line, post["lang"], "lang").alias("lang"), post["extended_tweet"].isNotNull().alias("is_extended")
+    )
+    flags = [F.grouping(column).cast("boolean").alias(flag) for column, flag in (("day", "all_days"), ("lang", "all_langs"), ("is_extended", "all_kinds"))]
+    return posts.cube("day", "lang", "is_extended").agg(*flags, F.count("*").alias("posts"))
+
+
 def _without(rows: DataFrame, key: list[str], is_post: Column, text: Column, deleted: DataFrame) -> DataFrame:
     """``rows`` but for posts that are, or retweet, a ``deleted`` one."""
     post = F.from_json(text, POST_SCHEMA)

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import prepare_session, run_dir
-from ..functions.timegrid import half_open, utc_date
+from ..functions.timegrid import half_open, to_timestamp_literal, utc_date
 from ..operators import reports as R
 from ..operators import summaries as S
 from ..operators import terms as TM
@@ -150,7 +152,9 @@ def watchlist_by_day(
     spark: SparkSession, tables_dir: str, anchors: Sequence[str | dt.datetime] = LIVE_DAY_ANCHORS
 ) -> DataFrame:
     """The watchlist report as of 14:00 on each live day."""
-    rep = R.report_at_anchors(watchlist_summary(spark, tables_dir), "keyword", anchors, R.ONE_HOUR)
+    held = [half_open("ts", *live_hour(anchor)) for anchor in anchors]
+    posts = posts_of(spark, tables_dir).where(reduce(or_, held, F.lit(False)))
+    rep = R.report_at_anchors(S.watchlist_summary(posts), "keyword", anchors, R.ONE_HOUR)
     return rep.select("as_of", "keyword", "total")
 
 
@@ -165,13 +169,13 @@ def hourly_trending_hashtags(
     return R.report_at_anchors(hashtag_summary(spark, tables_dir), "hashtag", anchors, R.ONE_HOUR)
 
 
-def live_hour(as_of: str = LIVE_AS_OF, lookback: dt.timedelta = R.ONE_HOUR) -> tuple[dt.datetime, dt.datetime]:
+def live_hour(as_of: str | dt.datetime = LIVE_AS_OF, lookback: dt.timedelta = R.ONE_HOUR) -> tuple[dt.datetime, dt.datetime]:
     """Post-time bounds ``[lo, hi)`` of the batches a trailing report covers.
 
     Batches ``as_of - lookback .. as_of`` hold posts from ``as_of - lookback - 5 min``
     up to but not including ``as_of``.
     """
-    hi = dt.datetime.fromisoformat(as_of)
+    hi = to_timestamp_literal(as_of)
     return hi - lookback - dt.timedelta(minutes=5), hi
 
 

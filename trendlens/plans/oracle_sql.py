@@ -457,3 +457,93 @@ SELECT feed_seq, cycle_start, CAST(json_extract(j, '$.id') AS BIGINT) AS post_id
 WHERE cls = 'extended'
 QUALIFY row_number() OVER (PARTITION BY cycle_start ORDER BY received_at, feed_seq) <= 20000
 """
+
+FEED_TO_TOPIC_DELAY = POSTS_CTE + FEED_CTE.replace("WITH f", ", f", 1) + """
+, lines AS (
+  SELECT feed_seq, CAST(json_extract(j, '$.id') AS BIGINT) AS post_id, received_at FROM c WHERE cls = 'extended'
+  QUALIFY row_number() OVER (PARTITION BY cycle_start ORDER BY received_at, feed_seq) <= 20000
+)
+SELECT l.feed_seq, l.post_id, l.received_at, min(p.ts) AS published_at,
+       (epoch_us(min(p.ts)) - epoch_us(l.received_at)) / 1000000.0 AS delay_seconds
+FROM lines l LEFT JOIN posts p ON p.post_id = l.post_id AND p.ts >= l.received_at
+GROUP BY l.feed_seq, l.post_id, l.received_at
+"""
+
+# Authors and days with an alert; which five posts it names is open.
+FLOODING_AUTHORS = POSTS_CTE + """
+SELECT DISTINCT a.screen_name, CAST(a.ts AS DATE) AS day
+FROM (SELECT DISTINCT screen_name, ts FROM ext WHERE post_id IS NOT NULL) a
+JOIN ext b ON b.screen_name = a.screen_name AND b.ts <= a.ts AND b.ts > a.ts - INTERVAL 5 MINUTE
+GROUP BY a.screen_name, a.ts HAVING count(DISTINCT b.post_id) >= 5
+"""
+
+RANK_WHEN_POSTED = POSTS_CTE + """
+, ranked AS (
+  SELECT hashtag, batch_ts, CAST(row_number() OVER (PARTITION BY batch_ts ORDER BY total DESC, hashtag) AS INTEGER) AS rank
+  FROM hashtag_summary
+)
+SELECT p.kafka_partition, p.msg_offset, p.hashtag, p.ts, r.batch_ts AS ranked_at, r.rank
+FROM first_tags p ASOF LEFT JOIN ranked r ON p.hashtag = r.hashtag AND p.ts >= r.batch_ts
+"""
+
+OVERLAPPING_SESSIONS = AUTHOR_SESSIONS.replace("SELECT screen_name, min(ts)", ", sessions AS (SELECT screen_name, min(ts)", 1) + """
+), held AS (
+  SELECT DISTINCT s.screen_name, s.session_start AS lo, s.session_end AS hi, e.hashtags[1] AS hashtag
+  FROM sessions s JOIN ext e ON e.screen_name = s.screen_name AND e.ts BETWEEN s.session_start AND s.session_end
+  WHERE e.hashtags[1] IS NOT NULL
+)
+SELECT x.screen_name AS author_a, y.screen_name AS author_b, x.hashtag, count(*) AS overlaps,
+       sum(epoch_us(least(x.hi, y.hi)) - epoch_us(greatest(x.lo, y.lo))) / 1000000.0 AS shared_seconds
+FROM held x JOIN held y ON x.hashtag = y.hashtag AND x.screen_name < y.screen_name AND x.lo <= y.hi AND y.lo <= x.hi
+GROUP BY ALL
+"""
+
+# Exact sizes of what the job estimates.
+AUDIENCE_OVERLAPS = POSTS_CTE + """
+, audiences AS (
+  SELECT DISTINCT hashtags[1] AS tag, screen_name FROM ext WHERE hashtags[1] IS NOT NULL AND screen_name IS NOT NULL
+), sizes AS (
+  SELECT tag, count(*) AS n FROM audiences GROUP BY tag
+)
+SELECT x.tag AS tag_a, y.tag AS tag_b, count(a.screen_name) AS shared, any_value(x.n) + any_value(y.n) - count(a.screen_name) AS either
+FROM sizes x JOIN sizes y ON x.tag < y.tag
+LEFT JOIN (SELECT p.tag AS tag_a, q.tag AS tag_b, p.screen_name FROM audiences p JOIN audiences q USING (screen_name)) a
+  ON a.tag_a = x.tag AND a.tag_b = y.tag
+GROUP BY x.tag, y.tag
+"""
+
+VOLUME_CUBE = FEED_CTE + """
+, p AS (
+  SELECT CAST(received_at AS DATE) AS day, CASE WHEN json_type(j, '$.lang') = 'VARCHAR' THEN json_extract_string(j, '$.lang') END AS lang,
+         coalesce(json_type(j, '$.extended_tweet'), 'NULL') <> 'NULL' AS is_extended
+  FROM c WHERE cls IN ('extended', 'other')
+)
+SELECT day, lang, is_extended, grouping(day) = 1 AS all_days, grouping(lang) = 1 AS all_langs, grouping(is_extended) = 1 AS all_kinds,
+       count(*) AS posts
+FROM p GROUP BY CUBE (day, lang, is_extended)
+"""
+
+SUMMARY_DRIFT = STREAMED_SUMMARIES.replace("SELECT kind, term, total, batch_ts, CAST", ", recomputed AS (SELECT kind, term, total, batch_ts, CAST", 1) + """
+), stored AS (
+  SELECT 'hashtag' AS kind, hashtag AS term, total, timezone('UTC', batch_ts) AS batch_ts FROM hashtag_history
+  UNION ALL SELECT 'keyword', word, total, timezone('UTC', batch_ts) FROM keyword_history
+  UNION ALL SELECT 'author', screen_name, total, timezone('UTC', batch_ts) FROM author_history
+  UNION ALL SELECT 'watchlist', keyword, total, timezone('UTC', batch_ts) FROM watchlist_history
+), sides AS (
+  SELECT *, 1 AS a, 0 AS b FROM stored UNION ALL SELECT kind, term, total, batch_ts, 0, 1 FROM recomputed
+)
+SELECT kind, term, total, batch_ts, CAST(sum(a) AS BIGINT) AS stored_rows, CAST(sum(b) AS BIGINT) AS recomputed_rows
+FROM sides GROUP BY kind, term, total, batch_ts HAVING sum(a) <> sum(b)
+"""
+
+TRENDING_SQL = POSTS_CTE + """
+, calls(as_of, hours, size) AS (
+  VALUES (TIMESTAMP '2025-11-04 14:00:00', 1, 10), (TIMESTAMP '2025-11-05 14:00:00', 12, 10), (TIMESTAMP '2025-11-06 00:00:00', 72, 100)
+), sums AS (
+  SELECT c.*, s.hashtag, CAST(sum(s.total) AS BIGINT) AS total
+  FROM calls c JOIN hashtag_summary s ON s.batch_ts BETWEEN c.as_of - to_hours(c.hours) AND c.as_of
+  GROUP BY ALL
+)
+SELECT as_of, hours, size, hashtag, total FROM sums
+QUALIFY row_number() OVER (PARTITION BY as_of, hours, size ORDER BY total DESC, hashtag) <= size
+"""

@@ -22,6 +22,7 @@ from ..sources import catalog as C
 from ..sources.csv_reports import export_csv, export_csv_per_group, read_csv_report
 from ..sources.messages import decode_posts
 from ..sources.tables import KINDS, TERM_COLUMN, read_histories, read_history, read_topic, tag_history
+from ..streaming.summarizer import stream_summaries
 
 # Anchor of the stored-summary reports (UTC).
 STORED_AS_OF = "2025-11-01 14:00:00"
@@ -193,3 +194,13 @@ def merge_summaries(spark: SparkSession, tables_dir: str, database: str | None =
     for k in KINDS:
         C.overwrite_partitions(_untag(rewritten, k), tables[k])
     return _read_tagged(spark, tables, with_batch_id=False)
+
+
+def summary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit the stored summaries: rows that the topic's records do not give, or give in another number.
+
+    The summarizer runs anew over the whole topic; batch numbers and dates play no part in the comparison.
+    """
+    columns = ("kind", "term", "total", "batch_ts")
+    recomputed = stream_summaries(spark, tables_dir).select(*columns)
+    return H.drift(read_histories(spark, tables_dir, with_batch_id=False).select(*columns), recomputed)

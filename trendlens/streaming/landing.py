@@ -29,11 +29,11 @@ def land(rows: DataFrame, ts: str, batch_id: int, folder: str) -> list[str]:
     return write_batch_parts(rows.withColumn("arrived_hour", hour_of(ts)), folder, "arrived_hour", batch_id)
 
 
-def landed(spark: SparkSession, folder: str, schema: str, hours: list[str] | None = None) -> DataFrame:
-    """Stored rows with their ``batch_id``, of some hours if given; other hours are not even listed."""
-    wanted = [folder] if hours is None else [f"{folder}/arrived_hour={h}" for h in hours]
+def landed(spark: SparkSession, folder: str, schema: str, values: list[str] | None = None, part: str = "arrived_hour STRING") -> DataFrame:
+    """Stored rows with their ``batch_id``, of some hours (or other ``values`` of ``part``) if given; others are not even listed."""
+    wanted = [folder] if values is None else [f"{folder}/{part.split()[0]}={value}" for value in values]
     wanted = [path for path in wanted if path_exists(spark, path)]
-    schema = f"{schema}, arrived_hour STRING, batch_id BIGINT"
+    schema = f"{schema}, {part}, batch_id BIGINT"
     return spark.read.schema(schema).option("basePath", folder).parquet(*wanted) if wanted else spark.createDataFrame([], schema)
 
 

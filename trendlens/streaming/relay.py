@@ -86,7 +86,7 @@ def qualifying(feed: DataFrame) -> DataFrame:
         "feed_seq",
         "received_at",
         interval_start("received_at", CYCLE_MINUTES).alias("cycle_start"),
-        F.get_json_object(line, "$.id").try_cast("bigint").alias("post_id"),
+        F.from_json(line, "id BIGINT")["id"].alias("post_id"),
         line.alias("value"),
     )
 
