@@ -126,14 +126,18 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, model: Model, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose text is in a learned language with at least ``min_score``."""
+    """The rows of ``docs``, with all columns, whose text is in a learned language with at least ``min_score``.
+
+    Only the texts go through Python.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            yield part.filter(pa.array(classify(part.column("text").to_pylist(), shared.value)[1] >= min_score))
+    def known(texts: pa.Array) -> pa.Array:
+        parts = _parts([pa.RecordBatch.from_arrays([texts], ["text"])])
+        scores = [classify(part.column("text").to_pylist(), shared.value)[1] for part in parts]
+        return pa.array(np.concatenate([np.zeros(0), *scores]) >= min_score)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(F.arrow_udf(known, "boolean")(F.col("text")))
 
 
 def fold(doc_id: Column) -> Column:

@@ -6,10 +6,9 @@ size and position, and parts that cannot reach the threshold are skipped.
 
 A long list mostly holds copies of one text.  It is answered through one of its sets, the pivot: all are
 compared with it, and then with the set closest to it.  The answers of the others follow: pairs within a component
-that is already known need no comparison, and Jaccard distance obeys the triangle inequality, so two sets can be
-linked only if their distances from the pivot differ by at most 0.2.  The few sets still outside are compared only in
-the list of the rarest shingle that they share with another, where its position bounds what they have in common.  Thus the work grows with the number of
-copies, not with its square, and no link between components is lost.
+that is already known need no comparison.  The sets still outside are described by what their family's centre lacks;
+they can be linked only with sets that share some of that or are smaller than the centre (see :func:`unexplained`).
+Thus the work grows with the number of copies, not with its square, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.config import prepare_session
@@ -34,6 +33,7 @@ SHORT = 12  #: sets in an index list of which all pairs are taken
 LIST_SPLIT = 20  #: an index list is dealt to several tasks if its shingle occurs more than 2**20 times
 POSTINGS_PER_TASK = 1_500_000
 BINS, FULL = 256, 255
+SAMPLED = 101  #: members of a family that its centre is made from
 FARTHEST = 0.2 + 1e-9  #: Jaccard distance of linked sets, with room for rounding
 _BLOCKS = 64
 
@@ -208,6 +208,63 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(two, "b").join(one, "a").select("a", "b", "text", "other").mapInArrow(run, "a bigint, b bigint, near boolean, distance double")
 
 
+def centres(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``family, centre``: the shingles that most of some :data:`SAMPLED` members of each family have.
+
+    Any set would do as the centre; the closer it is to all members, the fewer pairs are left to compare.
+    """
+
+    def centre(found: pa.Table) -> pa.Table:
+        shingle, count = np.unique(np.concatenate(found_sets(found["text"])), return_counts=True)
+        common = shingle[2 * count > found.num_rows].view(np.int64)
+        return pa.table({"family": found["family"][:1], "centre": pa.array([common], pa.list_(pa.int64()))})
+
+    order = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("node"), "node"))
+    some = members.where("component = family").withColumn("place", order).where(F.col("place") <= SAMPLED).select("family", "node")
+    return some.join(texts, "node").select("family", "text").groupBy("family").applyInArrow(centre, "family bigint, centre array<bigint>")
+
+
+def differences(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``members`` (``family, node, component, size``) with ``both``, the shingles shared with the centre, and ``added``, the others; ``apart`` counts those that only one of the two has."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            common = [np.sort(x.values.to_numpy().view(np.uint64)) for x in piece.column("centre")]
+            sets = found_sets(piece.column("text"))
+            added = [np.setdiff1d(x, y, assume_unique=True).view(np.int64) for x, y in zip(sets, common, strict=True)]
+            both = np.array([len(x) - len(new) for x, new in zip(sets, added, strict=True)])
+            apart = np.array([len(y) + 2 * len(new) - len(x) for x, y, new in zip(sets, common, added, strict=True)])
+            columns = [piece.column(name) for name in ("family", "node", "component", "size")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(both), pa.array(apart), pa.array(added, pa.list_(pa.int64()))], ["family", "node", "component", "size", "both", "apart", "added"])
+
+    found = members.join(texts, "node").join(centres(members, texts), "family")
+    schema = "family bigint, node bigint, component bigint, size bigint, both bigint, apart bigint, added array<bigint>"
+    return found.select("family", "node", "component", "size", "text", "centre").mapInArrow(run, schema)
+
+
+def unexplained(members: DataFrame, lists: DataFrame) -> DataFrame:
+    """``a, b``: all pairs that may link a set outside its family's main component with another component.
+
+    Let A be that set, c what it shares with the family's centre, and B linked with it: 9 |A and B| >= 4 (|A| + |B|).
+    If A and B share no shingle that the centre lacks, they share at most c, so B has at most 9 c / 4 - |A| shingles;
+    that is less than the centre has, unless A is near it.  So B is found by a shingle that the centre lacks, or it is
+    one of the few small sets in a list with A.
+    """
+    far = members.where("component != family").select(
+        "family", *(F.col(x).alias(f"far_{x}") for x in ("node", "component", "added")), (9 * F.col("both") / 4 - F.col("size")).alias("largest")
+    )
+    new = members.select("family", "node", "component", F.explode("added").alias("shingle"))
+    by_shingle = far.select("*", F.explode("far_added").alias("shingle")).join(new, ["family", "shingle"]).where("component != far_component")
+    places = lists.select("token", F.col("main").alias("family"), "node", "size", "place")
+    far_places = places.select("token", "family", *(F.col(x).alias(f"far_{x}") for x in ("node", "size", "place"))).join(far.drop("far_added"), ["family", "far_node"])
+    # linked sets meet in the list of the rarest shingle they share, with enough shingles left behind it in both
+    left = F.least(F.col("size") - F.col("place"), F.col("far_size") - F.col("far_place"))
+    small = places.join(members.select("family", "node", "component"), ["family", "node"]).drop("family")
+    by_size = far_places.join(small, "token").where((F.col("size") <= F.col("largest")) & (F.col("component") != F.col("far_component")) & (9 * left >= 4 * (F.col("size") + F.col("far_size"))))
+    pair = [F.least("node", "far_node").alias("a"), F.greatest("node", "far_node").alias("b")]
+    return by_shingle.select(*pair).union(by_size.select(*pair)).distinct()
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row: near copies have the same ``component_id``.
 
@@ -277,17 +334,21 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = saved(links.union(compare(tried, texts_of(tried)).where("near").select("a", "b")), "near_links")
     known = components(links)
     star = saved(with_components(), "near_lists")
-    outside = star.where("component != main").select("token", *(F.col(x).alias(f"other_{x}") for x in ("node", "size", "place", "least", "most", "component")))
-    # linked sets meet in the list of the rarest shingle they share, with enough shingles left behind it in both
-    left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    rest = (
-        star.join(outside, "token")
-        .where("component != other_component and (component = main or node < other_node)")
-        .where(9 * left >= 4 * (F.col("size") + F.col("other_size")))
-        .where((F.col("least") - F.col("other_most") <= FARTHEST) & (F.col("other_least") - F.col("most") <= FARTHEST))
-        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
-        .distinct()
-    )
+    families = star.where("component != main").select("main").distinct()
+    families = star.join(families, "main", "left_semi").withColumnRenamed("main", "family")
+    members = saved(families.select("family", "node", "component", "size").distinct(), "near_families")
+    rest = links.limit(0)
+    if not members.isEmpty():
+        texts = texts_of(members.select(F.col("node").alias("a"), F.col("node").alias("b")))
+        members = saved(differences(members, texts), "near_differences")
+        closest = members.where("component = family").groupBy("family").agg(F.min_by("node", F.struct("apart", "node")).alias("b"))
+        tried = members.where("component != family").join(closest, "family").select(F.col("node").alias("a"), "b").distinct()
+        links = saved(links.union(compare(tried, texts).where("near").select("a", "b")), "near_links")
+        known = components(links)
+        whole = known.select(F.col("node").alias("family"), F.col("component").alias("whole"))  # what the main component is called now
+        members = members.drop("component").join(known, "node", "left").join(whole, "family", "left")
+        component = F.when(F.col("component") == F.coalesce("whole", "family"), F.col("family")).otherwise(F.coalesce("component", "node"))
+        rest = unexplained(saved(members.withColumn("component", component).drop("whole"), "near_differences"), star)
     rest = saved(bound(rest, first).where(F.col("least") <= FARTHEST).select("a", "b"), "near_rest")
     more = links.limit(0)
     if not rest.isEmpty():
