@@ -110,7 +110,7 @@ def classify(texts: list[str | None], model: Model) -> tuple[list[str], np.ndarr
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, 1 << 20):
-        yield from (piece.slice(at, 512) for at in range(0, piece.num_rows, 512))
+        yield from (piece.slice(at, 128) for at in range(0, piece.num_rows, 128))
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:

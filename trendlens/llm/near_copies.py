@@ -208,14 +208,14 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(two, "b").join(one, "a").select("a", "b", "text", "other").mapInArrow(run, "a bigint, b bigint, near boolean, distance double")
 
 
-def centres(members: DataFrame, texts: DataFrame) -> DataFrame:
+def centres(members: DataFrame, texts: DataFrame, frequency: Broadcast) -> DataFrame:
     """``family, centre``: the shingles that most of some :data:`SAMPLED` members of each family have.
 
     Any set would do as the centre; the closer it is to all members, the fewer pairs are left to compare.
     """
 
     def centre(found: pa.Table) -> pa.Table:
-        shingle, count = np.unique(np.concatenate(found_sets(found["text"])), return_counts=True)
+        shingle, count = np.unique(np.concatenate(found_sets(found["text"], frequency.value)), return_counts=True)
         common = shingle[2 * count > found.num_rows].view(np.int64)
         return pa.table({"family": found["family"][:1], "centre": pa.array([common], pa.list_(pa.int64()))})
 
@@ -224,20 +224,26 @@ def centres(members: DataFrame, texts: DataFrame) -> DataFrame:
     return some.join(texts, "node").select("family", "text").groupBy("family").applyInArrow(centre, "family bigint, centre array<bigint>")
 
 
-def differences(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """``members`` (``family, node, component, size``) with ``both``, the shingles shared with the centre, and ``added``, the others; ``apart`` counts those that only one of the two has."""
+def differences(members: DataFrame, texts: DataFrame, frequency: Broadcast) -> DataFrame:
+    """``members`` (``family, node, component, size``) with ``both``, the number of shingles shared with the centre, and ``added``, the others.
+
+    ``apart`` counts those that only one of the two has.  Rare shingles are left out of ``added``: sets that share one
+    share a rarest one in a short index list, of which all pairs are compared anyway.
+    """
+    listed = np.uint64(int(np.ceil(np.log2(SHORT + 2))))  # how a shingle begins that more than SHORT sets may have
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             common = [np.sort(x.values.to_numpy().view(np.uint64)) for x in piece.column("centre")]
-            sets = found_sets(piece.column("text"))
-            added = [np.setdiff1d(x, y, assume_unique=True).view(np.int64) for x, y in zip(sets, common, strict=True)]
+            sets = found_sets(piece.column("text"), frequency.value)
+            added = [np.setdiff1d(x, y, assume_unique=True) for x, y in zip(sets, common, strict=True)]
             both = np.array([len(x) - len(new) for x, new in zip(sets, added, strict=True)])
             apart = np.array([len(y) + 2 * len(new) - len(x) for x, y, new in zip(sets, common, added, strict=True)])
+            added = [new[new >> np.uint64(58) >= listed].view(np.int64) for new in added]
             columns = [piece.column(name) for name in ("family", "node", "component", "size")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(both), pa.array(apart), pa.array(added, pa.list_(pa.int64()))], ["family", "node", "component", "size", "both", "apart", "added"])
 
-    found = members.join(texts, "node").join(centres(members, texts), "family")
+    found = members.join(texts, "node").join(centres(members, texts, frequency), "family")
     schema = "family bigint, node bigint, component bigint, size bigint, both bigint, apart bigint, added array<bigint>"
     return found.select("family", "node", "component", "size", "text", "centre").mapInArrow(run, schema)
 
@@ -248,7 +254,7 @@ def unexplained(members: DataFrame, lists: DataFrame) -> DataFrame:
     Let A be that set, c what it shares with the family's centre, and B linked with it: 9 |A and B| >= 4 (|A| + |B|).
     If A and B share no shingle that the centre lacks, they share at most c, so B has at most 9 c / 4 - |A| shingles;
     that is less than the centre has, unless A is near it.  So B is found by a shingle that the centre lacks, or it is
-    one of the few small sets in a list with A.
+    one of the few small sets in a list with A.  Pairs that share a rare shingle were compared before.
     """
     far = members.where("component != family").select(
         "family", *(F.col(x).alias(f"far_{x}") for x in ("node", "component", "added")), (9 * F.col("both") / 4 - F.col("size")).alias("largest")
@@ -340,7 +346,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     rest = links.limit(0)
     if not members.isEmpty():
         texts = texts_of(members.select(F.col("node").alias("a"), F.col("node").alias("b")))
-        members = saved(differences(members, texts), "near_differences")
+        members = saved(differences(members, texts, frequency), "near_differences")
         closest = members.where("component = family").groupBy("family").agg(F.min_by("node", F.struct("apart", "node")).alias("b"))
         tried = members.where("component != family").join(closest, "family").select(F.col("node").alias("a"), "b").distinct()
         links = saved(links.union(compare(tried, texts).where("near").select("a", "b")), "near_links")
