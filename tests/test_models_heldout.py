@@ -75,3 +75,28 @@ def test_kmeans_clusters_account_for_every_post(spark, sf0001):
     for c in sizes:
         ranks = sorted(r.word_rank for r in themes if r.cluster == c)
         assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_words_of_a_single_post_reach_the_themes(spark):
+    # Made-up posts: two groups that share a word each, beside words that no other post has.
+    groups = {"harbour": 30, "orchard": 20}
+    rows = [(dt.datetime(2025, 11, 4), [name, name, f"{name}{i}"]) for name, n in groups.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "ts timestamp, words array<string>")
+    found = M.keyword_themes(docs, k=2, top_words=40).collect()
+    for name, n in groups.items():
+        cluster = next(r.cluster for r in found if r.word == name)
+        words = {r.word: r for r in found if r.cluster == cluster}
+        assert set(words) == {name, *(f"{name}{i}" for i in range(n))}
+        assert words[name].word_rank == 1 and words[name].posts == n
+        assert abs(words[name].weight - math.log(51 / (n + 1))) < 1e-9
+        assert abs(words[f"{name}0"].weight - math.log(51 / 2) / n) < 1e-9
+
+
+def test_topics_count_posts_whose_words_occur_once(spark):
+    # Made-up posts without any common word.
+    rows = [(dt.datetime(2025, 11, 4, 12), [f"word{i}", f"other{i}"]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "ts timestamp, words array<string>")
+    found = M.keyword_topics(docs, k=3, max_iter=5).collect()
+    assert [r.posts for r in found] == [40] * 3
+    assert abs(sum(r.share for r in found) - 1) < 1e-6
+    assert all(len(set(r.leading_words)) == 10 for r in found)

@@ -1,7 +1,7 @@
 """Learned views of the trends: keyword themes, topics, volume forecasts and bot scores.
 
-Models are fitted with Spark ML on per-post keyword vectors (bounded
-vocabulary) or per-hashtag hourly series; only model parameters (centroids,
+Models are fitted with Spark ML on per-post vectors of hashed keywords
+or per-hashtag hourly series; only model parameters (centroids,
 topic-word weights, regression coefficients) ever reach the driver.
 """
 
@@ -10,12 +10,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import ensure_checkpoint_dir
 from ..functions.text import fold_upper, is_keyword, split_spaces
@@ -36,75 +35,76 @@ def keyword_docs(posts: DataFrame) -> DataFrame:
     )
 
 
-def _vocab_frame(spark: SparkSession, vocab: list[str]) -> DataFrame:
-    return spark.createDataFrame(list(enumerate(vocab)), "idx INT, word STRING")
+def with_counts(docs: DataFrame, buckets: int) -> DataFrame:
+    """``docs`` with ``counts``, a vector of how many of its keywords fall on each of ``buckets`` hash buckets.
+
+    Hashing keeps every keyword, however rare, while the models stay the same size for any vocabulary.
+    """
+    names = F.transform("words", lambda word: word_bucket(word, buckets).cast("string"))
+    counter = CountVectorizerModel.from_vocabulary([str(i) for i in range(buckets)], inputCol="buckets", outputCol="counts")
+    return counter.transform(docs.withColumn("buckets", names)).drop("buckets")
+
+
+def word_bucket(word: F.Column, buckets: int) -> F.Column:
+    """The hash bucket of a keyword."""
+    return F.pmod(F.hash(word), F.lit(buckets))
 
 
-def keyword_themes(docs: DataFrame, k: int = 8, vocab_size: int = 5000, top_words: int = 10, seed: int = 7) -> DataFrame:
-    """K-means over TF-IDF keyword vectors of posts.
+def leading(words: DataFrame, group: str, top_words: int) -> DataFrame:
+    """The ``top_words`` rows of each ``group`` with the highest ``weight``, numbered by ``word_rank``; ties go by word."""
+    order = Window.partitionBy(group).orderBy(F.desc("weight"), "word")
+    return words.withColumn("word_rank", F.row_number().over(order)).where(F.col("word_rank") <= top_words)
 
-    Output per cluster and leading word: ``cluster, posts, share, word_rank, word, weight``.
+
+def keyword_themes(docs: DataFrame, k: int = 8, buckets: int = 1 << 13, top_words: int = 10, seed: int = 7) -> DataFrame:
+    """K-means over TF-IDF keyword vectors of posts, with all keywords hashed to ``buckets`` features.
+
+    Output per cluster and leading word: ``cluster, posts, share, word_rank, word, weight``.  The weight is the share of
+    the cluster's posts that have the word, times the logarithm of how rare the word is in all posts.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    docs = docs.persist()
-    cv = CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab_size, minDF=2.0).fit(docs)
-    tf = cv.transform(docs)
-    idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf)
-    feats = Normalizer(inputCol="tfidf", outputCol="features").transform(idf.transform(tf)).select("features").persist()
-    docs.unpersist()
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
-    sizes = model.transform(feats).groupBy("cluster").agg(F.count(F.lit(1)).alias("posts")).checkpoint(eager=True)
-    feats.unpersist()
-    total = sizes.agg(F.sum("posts")).first()[0] or 1
-    rows = []
-    for c, center in enumerate(model.clusterCenters()):
-        order = center.argsort()[::-1][:top_words]
-        rows.extend((c, r + 1, int(i), float(center[i])) for r, i in enumerate(order) if center[i] > 0)
-    weights = spark.createDataFrame(rows, "cluster INT, word_rank INT, idx INT, weight DOUBLE")
-    vocab = _vocab_frame(spark, list(cv.vocabulary))
-    out = (
-        weights.join(vocab, "idx")
-        .join(sizes, "cluster")
-        .select(
-            "cluster",
-            F.col("posts").cast("long").alias("posts"),
-            (F.col("posts") / F.lit(float(total))).alias("share"),
-            "word_rank",
-            "word",
-            "weight",
-        )
-    )
-    return out
+    ensure_checkpoint_dir(docs.sparkSession)
+    counted = with_counts(docs, buckets).select("words", "counts").persist()
+    weighted = IDF(inputCol="counts", outputCol="tfidf").fit(counted).transform(counted)
+    feats = Normalizer(inputCol="tfidf", outputCol="features").transform(weighted).select("words", "features").persist()
+    try:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
+        clustered = model.transform(feats).select("cluster", "words")
+        sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("posts")).checkpoint(eager=True)
+        total = sizes.agg(F.sum("posts")).first()[0] or 1
+        found = clustered.select("cluster", F.explode(F.array_distinct("words")).alias("word")).groupBy("cluster", "word").agg(F.count(F.lit(1)).alias("n"))
+        having = F.sum("n").over(Window.partitionBy("word"))
+        found = found.withColumn("rarity", F.log((F.lit(total) + 1) / (having + 1))).join(F.broadcast(sizes), "cluster")
+        words = leading(found.withColumn("weight", F.col("n") / F.col("posts") * F.col("rarity")), "cluster", top_words)
+        return words.select("cluster", "posts", (F.col("posts") / F.lit(float(total))).alias("share"), "word_rank", "word", "weight").checkpoint(eager=True)
+    finally:
+        feats.unpersist()
+        counted.unpersist()
 
 
-def keyword_topics(docs: DataFrame, k: int = 6, vocab_size: int = 5000, top_words: int = 10, max_iter: int = 20, seed: int = 7) -> DataFrame:
+def keyword_topics(docs: DataFrame, k: int = 6, buckets: int = 1 << 13, top_words: int = 10, max_iter: int = 20, seed: int = 7) -> DataFrame:
     """LDA topics over posts' keywords; per day, each topic's mean share and leading words.
 
-    Output: ``day, topic, share, posts, leading_words``.
+    All keywords are hashed to ``buckets`` features.  A topic's weight for a bucket is divided among the bucket's words
+    by how often they occur.  Output: ``day, topic, share, posts, leading_words``.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    docs = docs.persist()
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2.0).fit(docs)
-    vec = cv.transform(docs).select(utc_date("ts").alias("day"), "features").persist()
-    docs.unpersist()
-    model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(vec)
-    vocab = list(cv.vocabulary)
-    topics = model.describeTopics(top_words).collect()
-    words = spark.createDataFrame(
-        [(int(t.topic), [vocab[i] for i in t.termIndices]) for t in topics],
-        T.StructType([T.StructField("topic", T.IntegerType()), T.StructField("leading_words", T.ArrayType(T.StringType()))]),
-    )
-    # Posts whose keywords all fell outside the vocabulary get an all-zero
-    # topic distribution; they carry no topic signal and are left out.
-    theta = model.transform(vec).select("day", vector_to_array("topicDistribution").alias("theta"))
-    theta = theta.where(F.aggregate("theta", F.lit(0.0), lambda acc, x: acc + x) > F.lit(0.0))
-    dist = theta.select("day", F.posexplode("theta").alias("topic", "p"))
-    shares = dist.groupBy("day", "topic").agg(F.avg("p").alias("share"), F.count(F.lit(1)).alias("posts")).checkpoint(eager=True)
-    out = shares.join(words, "topic").select("day", F.col("topic").cast("int").alias("topic"), "share", "posts", "leading_words")
-    vec.unpersist()
-    return out
+    counted = with_counts(docs, buckets).select(utc_date("ts").alias("day"), "words", "counts").persist()
+    try:
+        model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="counts").fit(counted)
+        matrix = model.topicsMatrix().toArray()
+        rows = [(i, row) for i, row in enumerate((matrix / matrix.sum(axis=0)).tolist())]
+        topics = spark.createDataFrame(rows, "bucket int, weights array<double>")
+        words = counted.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", word_bucket(F.col("word"), buckets))
+        part = F.col("n") / F.sum("n").over(Window.partitionBy("bucket"))
+        words = words.withColumn("part", part).join(F.broadcast(topics), "bucket").select("word", "part", F.posexplode("weights").alias("topic", "weight"))
+        words = leading(words.withColumn("weight", F.col("weight") * F.col("part")), "topic", top_words)
+        words = words.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("word_rank", "word")))["word"].alias("leading_words"))
+        theta = model.transform(counted).select("day", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "p"))
+        shares = theta.groupBy("day", "topic").agg(F.avg("p").alias("share"), F.count(F.lit(1)).alias("posts"))
+        return shares.join(words, "topic").select("day", "topic", "share", "posts", "leading_words").checkpoint(eager=True)
+    finally:
+        counted.unpersist()
 
 
 def hourly_series(live_tags: DataFrame, stored: DataFrame | None = None) -> DataFrame:
