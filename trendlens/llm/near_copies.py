@@ -225,10 +225,12 @@ def centres(members: DataFrame, texts: DataFrame, frequency: Broadcast) -> DataF
 
 
 def differences(members: DataFrame, texts: DataFrame, frequency: Broadcast) -> DataFrame:
-    """``members`` (``family, node, component, size``) with ``both``, the number of shingles shared with the centre, and ``added``, the others.
+    """``members`` (``family, node, component, size``) with ``both``, the number of shingles shared with the centre, and ``added``, the first of the others.
 
-    ``apart`` counts those that only one of the two has.  Rare shingles are left out of ``added``: sets that share one
-    share a rarest one in a short index list, of which all pairs are compared anyway.
+    ``apart`` counts those that only one of the two has.  A set linked with this one shares 0.8 of its shingles, and so
+    all but a fifth of the set's size of those that the centre lacks.  If they share any of these, they share one among
+    the first fifth, with the rarest first; the rest is left out of ``added``.  So are rare shingles: sets that share one share
+    a rarest one in a short index list, of which all pairs are compared anyway.
     """
     listed = np.uint64(int(np.ceil(np.log2(SHORT + 2))))  # how a shingle begins that more than SHORT sets may have
 
@@ -239,6 +241,7 @@ def differences(members: DataFrame, texts: DataFrame, frequency: Broadcast) -> D
             added = [np.setdiff1d(x, y, assume_unique=True) for x, y in zip(sets, common, strict=True)]
             both = np.array([len(x) - len(new) for x, new in zip(sets, added, strict=True)])
             apart = np.array([len(y) + 2 * len(new) - len(x) for x, y, new in zip(sets, common, added, strict=True)])
+            added = [new[: len(x) + (-4 * len(x) // 5) + 1] for x, new in zip(sets, added, strict=True)]
             added = [new[new >> np.uint64(58) >= listed].view(np.int64) for new in added]
             columns = [piece.column(name) for name in ("family", "node", "component", "size")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(both), pa.array(apart), pa.array(added, pa.list_(pa.int64()))], ["family", "node", "component", "size", "both", "apart", "added"])
@@ -349,6 +352,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         members = saved(differences(members, texts, frequency), "near_differences")
         closest = members.where("component = family").groupBy("family").agg(F.min_by("node", F.struct("apart", "node")).alias("b"))
         tried = members.where("component != family").join(closest, "family").select(F.col("node").alias("a"), "b").distinct()
+        tried = saved(bound(tried, first).where(F.col("least") <= FARTHEST).select("a", "b"), "near_tried")
         links = saved(links.union(compare(tried, texts).where("near").select("a", "b")), "near_links")
         known = components(links)
         whole = known.select(F.col("node").alias("family"), F.col("component").alias("whole"))  # what the main component is called now
