@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 
 from builders import at, posts
 from trendlens.operators import graphs as G
@@ -58,10 +59,14 @@ def test_cooccurrence_and_components(spark):
     assert comps == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "F", "f": "F", "F": "F", "g": "g", "h": "g", "i": "g"}
 
 
-def test_pagerank_matches_power_iteration(spark):
-    edges = [("a", "b", 3.0), ("b", "c", 1.0), ("c", "a", 2.0), ("c", "d", 5.0), ("e", "f", 1.0)]
+HUB = [("hub", f"leaf{i}", 1.0 + i % 7) for i in range(150)] + [(f"leaf{i}", f"leaf{i + 1}", 1.0) for i in range(0, 149, 3)]
+
+
+@pytest.mark.parametrize("symmetric", [False, True])
+@pytest.mark.parametrize("edges", [[("a", "b", 3.0), ("b", "c", 1.0), ("c", "a", 2.0), ("c", "d", 5.0), ("e", "f", 1.0)], HUB])
+def test_pagerank_matches_power_iteration(spark, edges, symmetric):
     df = spark.createDataFrame(edges, "tag_a STRING, tag_b STRING, posts DOUBLE")
-    got = dict(map(tuple, G.pagerank(G.undirected(df, weight="posts")).collect()))
+    got = dict(map(tuple, G.pagerank(G.undirected(df, weight="posts"), symmetric=symmetric).collect()))
     names = sorted(got)
     idx = {n: i for i, n in enumerate(names)}
     w = np.zeros((len(names), len(names)))

@@ -58,9 +58,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    rel_tol: float = 1e-5,
+    rel_tol: float = 2e-5,
     rounds_per_job: int = 10,
     max_rounds: int = 1000,
+    symmetric: bool = False,
 ) -> DataFrame:
     """``node, rank`` on a weighted graph in which every node has an edge in; one of weight 0 will do.
 
@@ -69,10 +70,15 @@ def pagerank(
     once and checkpointed, and ranks come out of each round partitioned by
     node, so the round's join needs no shuffle: a round is one partial +
     final aggregate.  Rounds are unrolled ``rounds_per_job`` at a time into
-    one plan, then checkpointed; iteration stops when the L1 change over
-    those rounds is below ``rel_tol * (1 - d) / N``, which bounds every node's
-    relative error by about ``rel_tol`` (no rank is below ``(1 - d) / N``).
-    Every node has an edge, so every node receives a contribution each round.
+    one plan, then checkpointed; iteration stops when no rank can be off by
+    more than ``rel_tol`` of itself.  Every node has an edge, so every node
+    receives a contribution each round.
+
+    A round shrinks the total error by ``d`` at least, so the change over some
+    rounds bounds what is left, and no rank is below ``(1 - d) / N``.  If
+    ``symmetric`` (each edge is there both ways with one positive weight), a round
+    also shrinks the largest error per ``W`` by ``d``.  That bound is far closer
+    on large graphs, since it does not hold the sum of all errors against the smallest rank.
 
     ``edges``: ``src, dst, w`` with both directions of each undirected edge.  Every node must occur as a ``src``.
     What nodes without weight out of them would pass on is lost; dividing by the sum of ranks spreads it evenly.
@@ -92,11 +98,11 @@ def pagerank(
     if n == 0:
         return out_w.select(F.col("src").alias("node"), F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
-    tol = rel_tol * (1.0 - damping) / n
+    left = damping**rounds_per_job / (1.0 - damping**rounds_per_job)  # error that remains for each unit of change
     # Start from the weighted-degree distribution, the walk's stationary
     # distribution without teleporting; it is close to the answer, so fewer
     # rounds are needed than from the uniform vector.
-    ranks = (
+    start = ranks = (
         out_w.select(F.col("src").alias("node"), (F.col("w_out") / F.lit(total_w)).alias("rank"))
         .repartition(parts, "node")
         .checkpoint(eager=True)
@@ -112,8 +118,11 @@ def pagerank(
             )
         new = new.checkpoint(eager=True)
         done += rounds_per_job
-        delta = new.alias("n").join(ranks.alias("o"), "node").select(F.sum(F.abs(F.col("n.rank") - F.col("o.rank")))).first()[0]
+        both = new.join(ranks.withColumnRenamed("rank", "old"), "node").join(start.withColumnRenamed("rank", "weight"), "node")
+        change = F.abs(F.col("rank") - F.col("old"))
+        total, per_weight, weight = both.agg(F.sum(change), F.max(F.try_divide(change, "weight")), F.max(F.col("weight") / F.col("rank"))).first()
+        error = left * (min(total / base, per_weight * weight) if symmetric else total / base)
         ranks = new
-        if delta is None or delta < tol:
+        if error < rel_tol:
             return ranks
-    raise RuntimeError(f"ranks still change by {delta} after {done} rounds")
+    raise RuntimeError(f"ranks may still be off by {error} of themselves after {done} rounds")

@@ -48,7 +48,7 @@ def hashtag_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hashtag_pagerank(spark: SparkSession, tables_dir: str, damping: float = 0.85) -> DataFrame:
     """Centrality of hashtags in the weighted co-occurrence graph."""
     edges = G.undirected(HT.cooccurrence(posts_of(spark, tables_dir)), weight="posts")
-    return G.pagerank(edges, damping=damping).select(F.col("node").alias("hashtag"), "rank")
+    return G.pagerank(edges, damping=damping, symmetric=True).select(F.col("node").alias("hashtag"), "rank")
 
 
 def hashtag_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
