@@ -150,12 +150,13 @@ def test_large_group_of_near_copies(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 60 else i for i in range(80)}
 
 
-def test_near_copies_in_divided_lists(spark, monkeypatch):
+@pytest.mark.parametrize("copies", [8, 16])
+def test_near_copies_in_divided_lists(spark, monkeypatch, copies):
     """Sets meet although the lists of their shingles are dealt to several tasks."""
     monkeypatch.setattr(near_copies, "LIST_SPLIT", 2)
-    texts = [f"{' '.join(prose(i + 600, 13).split())} new{j}" for i in range(20) for j in range(8)]
+    texts = [f"{' '.join(prose(i + 600, 13).split())} new{j}" for i in range(20) for j in range(copies)]
     found = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
-    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 8 for i in range(160)}
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % copies for i in range(20 * copies)}
 
 
 def test_components_of_a_long_path(spark):

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from trendlens.llm import near_copies
@@ -49,3 +50,10 @@ def test_families_equal_a_comparison_of_all_pairs(spark, kinds, most):
     expected = components(texts)
     assert len(set(expected)) > 5
     assert [found[i] for i in range(len(texts))] == expected
+
+
+def test_only_shared_shingles_are_frequent_among_many(spark):
+    line = " ".join(f"common{i}" for i in range(14))  # ten shingles
+    texts = [" ".join([*(f"t{i}w{j}" for j in range(4000)), line if i < 20 else ""]) for i in range(300)]
+    found = near_copies.shingle_frequencies(spark.createDataFrame([(x,) for x in texts], "text string").repartition(4))
+    assert np.bincount(found).tolist() == [near_copies.COUNTERS - 10, 0, 0, 0, 0, 10]

@@ -17,7 +17,6 @@ import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,42 +27,63 @@ from trendlens.llm.components import components
 from trendlens.llm.texts import mixed, pieces, saved, shingles, text_bytes, words
 from trendlens.sources.tables import read_table
 
-COUNTERS = 1 << 20
+COUNTERS = 1 << 24
 SHORT = 12  #: sets in an index list of which all pairs are taken
 LIST_SPLIT = 20  #: an index list is dealt to several tasks if its shingle occurs more than 2**20 times
 POSTINGS_PER_TASK = 1_500_000
 BINS, FULL = 256, 255
 SAMPLED = 101  #: members of a family that its centre is made from
 FARTHEST = 0.2 + 1e-9  #: Jaccard distance of linked sets, with room for rounding
-_BLOCKS = 64
+_BLOCKS = 1 << 10
+_REST_BITS = 18  #: with the counter's number less the block's they make 32 bits
 
 
-def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """How often the shingles of all texts fall on each of :data:`COUNTERS` counters."""
+def shingle_frequencies(docs: DataFrame) -> np.ndarray:
+    """How frequent shingles are: 0 for those that all texts hold at most :data:`SHORT` times, else the bits that their number takes.
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+    The order of shingles in sets rests on it, so unrelated texts rarely meet in an index list.  All shingles are counted,
+    told apart by 42 bits of their hashes.  The result has one byte for each of :data:`COUNTERS` hashes,
+    that of the most frequent shingle there, and so its size does not depend on the texts.
+    """
+
+    def blocks(keys: np.ndarray) -> pa.RecordBatch:
+        slot, rest = keys & np.uint64(COUNTERS - 1), keys >> np.uint64(COUNTERS.bit_length() - 1)
+        found = np.sort((slot << np.uint64(_REST_BITS)) | (rest & np.uint64((1 << _REST_BITS) - 1)))
+        cuts = np.searchsorted(found, np.arange(_BLOCKS + 1, dtype=np.uint64) << np.uint64(32)).tolist()
+        found = found.astype(np.uint32)
+        return pa.RecordBatch.from_pydict({"block": pa.array(range(_BLOCKS), pa.int32()), "found": pa.array([found[a:z].tobytes() for a, z in zip(cuts, cuts[1:])], pa.binary())})
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
         for piece in pieces(batches):
-            total += np.bincount((shingles(words(*text_bytes(piece.column("text"))))[0] & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-        blocks = [x.tobytes() for x in total.reshape(_BLOCKS, -1)] if total.any() else []
-        yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()), "counts": pa.array(blocks, pa.binary())})
+            waiting.append(shingles(words(*text_bytes(piece.column("text"))))[0])
+            if sum(map(len, waiting)) > 2_000_000:
+                yield blocks(np.concatenate(waiting))
+                waiting = []
+        if waiting:
+            yield blocks(np.concatenate(waiting))
 
-    def add(found: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(x, np.int64) for x in found["counts"]], axis=0)
-        return pd.DataFrame({"block": found["block"][:1], "counts": [total.tobytes()]})
+    def count(found: pa.Table) -> pa.Table:
+        keys = np.sort(np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in found["found"]]))
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+        times = np.diff(starts, append=len(keys))
+        often = times > SHORT
+        bits = np.zeros(COUNTERS // _BLOCKS, np.uint8)
+        np.maximum.at(bits, keys[starts[often]] >> np.uint32(_REST_BITS), np.minimum(np.ceil(np.log2(times[often] + 1)), 31).astype(np.uint8))
+        return pa.table({"block": found["block"][:1], "found": pa.array([bits.tobytes()], pa.binary())})
 
-    schema = "block int, counts binary"
-    counts = np.zeros((_BLOCKS, COUNTERS // _BLOCKS), np.int64)
-    for block, found in docs.select("text").mapInArrow(count, schema).groupBy("block").applyInPandas(add, schema).collect():
-        counts[block] = np.frombuffer(found, np.int64)
-    return counts.reshape(-1)
+    schema = "block int, found binary"
+    frequencies = np.zeros((_BLOCKS, COUNTERS // _BLOCKS), np.uint8)
+    for block, found in docs.select("text").mapInArrow(split, schema).groupBy("block").applyInArrow(count, schema).collect():
+        frequencies[block] = np.frombuffer(found, np.uint8)
+    return frequencies.reshape(-1)
 
 
 def found_sets(texts: pa.Array, frequency: np.ndarray | None = None) -> list[np.ndarray]:
     """The shingle set of each text as sorted numbers: hashes, led by six bits for the shingle's ``frequency`` if given."""
     keys, firsts = shingles(words(*text_bytes(texts)))
     if frequency is not None:
-        keys = (frequency[(keys & np.uint64(COUNTERS - 1)).astype(np.int64)] << np.uint64(58)) | (keys >> np.uint64(6))
+        keys = (frequency[(keys & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(58)) | (keys >> np.uint64(6))
     return [np.unique(keys[a:b]) for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True)]
 
 
@@ -225,15 +245,13 @@ def centres(members: DataFrame, texts: DataFrame, frequency: Broadcast) -> DataF
 
 
 def differences(members: DataFrame, texts: DataFrame, frequency: Broadcast) -> DataFrame:
-    """``members`` (``family, node, component, size``) with ``both``, the number of shingles shared with the centre, and ``added``, the first of the others.
+    """``members`` (``family, node, component, size, earliest``) with ``both``, the number of shingles shared with the centre, and ``added``, the first of the others.
 
     ``apart`` counts those that only one of the two has.  A set linked with this one shares 0.8 of its shingles, and so
     all but a fifth of the set's size of those that the centre lacks.  If they share any of these, they share one among
-    the first fifth, with the rarest first; the rest is left out of ``added``.  So are rare shingles: sets that share one share
-    a rarest one in a short index list, of which all pairs are compared anyway.
+    the first fifth, with the rarest first; the rest is left out of ``added``.  So are shingles before the set's ``earliest`` one with a
+    long index list in the family: sets that share one have their rarest in a short list, of which all pairs are compared anyway.
     """
-    listed = np.uint64(int(np.ceil(np.log2(SHORT + 2))))  # how a shingle begins that more than SHORT sets may have
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             common = [np.sort(x.values.to_numpy().view(np.uint64)) for x in piece.column("centre")]
@@ -242,13 +260,14 @@ def differences(members: DataFrame, texts: DataFrame, frequency: Broadcast) -> D
             both = np.array([len(x) - len(new) for x, new in zip(sets, added, strict=True)])
             apart = np.array([len(y) + 2 * len(new) - len(x) for x, y, new in zip(sets, common, added, strict=True)])
             added = [new[: len(x) + (-4 * len(x) // 5) + 1] for x, new in zip(sets, added, strict=True)]
-            added = [new[new >> np.uint64(58) >= listed].view(np.int64) for new in added]
+            earliest = piece.column("earliest").to_numpy().view(np.uint64)
+            added = [new[new >= least].view(np.int64) for new, least in zip(added, earliest, strict=True)]
             columns = [piece.column(name) for name in ("family", "node", "component", "size")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(both), pa.array(apart), pa.array(added, pa.list_(pa.int64()))], ["family", "node", "component", "size", "both", "apart", "added"])
 
     found = members.join(texts, "node").join(centres(members, texts, frequency), "family")
     schema = "family bigint, node bigint, component bigint, size bigint, both bigint, apart bigint, added array<bigint>"
-    return found.select("family", "node", "component", "size", "text", "centre").mapInArrow(run, schema)
+    return found.select("family", "node", "component", "size", "earliest", "text", "centre").mapInArrow(run, schema)
 
 
 def unexplained(members: DataFrame, lists: DataFrame) -> DataFrame:
@@ -283,12 +302,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     a ``doc_id`` are versions of one document and keep their own sets.
     """
     spark = docs.sparkSession
-    counts = shingle_counts(docs)
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counts.sum()) // 5 // POSTINGS_PER_TASK)
-    frequency = spark.sparkContext.broadcast(np.ceil(np.log2(counts + 1)).astype(np.uint64))
+    frequency = spark.sparkContext.broadcast(shingle_frequencies(docs))
     rows = saved(describe_sets(docs, frequency), "shingle_sets")
     first = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"), F.min("bins").alias("bins"))
     first = saved(first, "distinct_sets")
+    postings = first.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0] // 5
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), postings // POSTINGS_PER_TASK)
     split = LIST_SPLIT
 
     def match(found: pa.Table) -> pa.Table:
@@ -345,7 +364,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     star = saved(with_components(), "near_lists")
     families = star.where("component != main").select("main").distinct()
     families = star.join(families, "main", "left_semi").withColumnRenamed("main", "family")
-    members = saved(families.select("family", "node", "component", "size").distinct(), "near_families")
+    members = saved(families.groupBy("family", "node", "component", "size").agg(F.min("token").alias("earliest")), "near_families")
     rest = links.limit(0)
     if not members.isEmpty():
         texts = texts_of(members.select(F.col("node").alias("a"), F.col("node").alias("b")))
