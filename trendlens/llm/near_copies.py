@@ -30,7 +30,7 @@ from trendlens.sources.tables import read_table
 COUNTERS = 1 << 24
 SHORT = 12  #: sets in an index list of which all pairs are taken
 LIST_SPLIT = 20  #: an index list is dealt to several tasks if its shingle occurs more than 2**20 times
-POSTINGS_PER_TASK = 1_500_000
+POSTINGS_PER_TASK = 500_000
 BINS, FULL = 256, 255
 SAMPLED = 101  #: members of a family that its centre is made from
 FARTHEST = 0.2 + 1e-9  #: Jaccard distance of linked sets, with room for rounding
@@ -57,7 +57,7 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
         waiting: list[np.ndarray] = []
         for piece in pieces(batches):
             waiting.append(shingles(words(*text_bytes(piece.column("text"))))[0])
-            if sum(map(len, waiting)) > 2_000_000:
+            if sum(map(len, waiting)) > 1_000_000:
                 yield blocks(np.concatenate(waiting))
                 waiting = []
         if waiting:
@@ -141,7 +141,7 @@ def index_sets(docs: DataFrame, frequency: Broadcast, buckets: int) -> DataFrame
                     posted.add(name)
                     waiting.append((keys[: len(keys) + (-4 * len(keys) // 5) + 1], name, len(keys)))
                     size += len(waiting[-1][0])
-            if size > 1_000_000:
+            if size > 300_000:
                 yield blocks(waiting)
                 waiting, size = [], 0
         if waiting:
