@@ -259,6 +259,30 @@ def test_bit_mixing(docs, empty, rows):
     assert bit_mixing.score_texts(empty).count() == 0
 
 
+def test_weights_and_markers_come_from_all_texts(spark, monkeypatch):
+    """Every training word is learned from once, and words at the end of long texts show their kind."""
+    monkeypatch.setattr(bit_mixing, "GROUP", 3)
+    monkeypatch.setattr(bit_mixing, "MARKERS", 4)
+    rng = np.random.default_rng(6)
+    counts = rng.integers(0, 50, (2, bit_mixing.PREDICTORS * bit_mixing.SLOTS)).astype(np.float32)
+    names = [f"word{i}" for i in range(10)]
+    vocabulary = spark.createDataFrame([(x, 1) for x in names], "word string, total bigint")
+    learned = bit_mixing.train_on_all(*counts, vocabulary, len(names))
+    start = bit_mixing.train(*counts, [])
+    apart = [bit_mixing.train(*counts, [x]).weights - start.weights for x in names]
+    moved = learned.weights - start.weights
+    assert not np.any(moved[np.all([x == 0 for x in apart], axis=0)])
+    groups = vocabulary.selectExpr("word", "pmod(xxhash64(word), 3) as part").collect()
+    parts = [sorted((r.word for r in groups if r.part == k), key=lambda w: zlib.crc32(w.encode())) for k in range(3)]
+    expected = sum(len(x) * bit_mixing.train(*counts, x).weights for x in parts) / len(names)
+    assert learned.weights == pytest.approx(expected)
+
+    texts = [" ".join([f"{i}x{j}" for j in range(1500)] + [("the of" if i % 2 else "der und")] * 40) for i in range(20)]
+    markers = bit_mixing.learn_markers(spark.createDataFrame([(x,) for x in texts], "text string"))
+    the, of, der, und = markers[bit_mixing.marker_slots(bit_mixing.words(*bit_mixing.text_bytes(bit_mixing.pa.array(["the of der und"]))).hashes)]
+    assert the == of >= 0 and der == und >= 0 and the != der
+
+
 def test_spelling_probabilities_sum_to_one():
     """The chances of all possible first bytes of a word add up to 1."""
     rng = np.random.default_rng(5)
