@@ -15,9 +15,14 @@ from trendlens.llm.texts import saved
 from trendlens.sources.tables import read_table
 
 
+def prepare(spark: SparkSession) -> None:
+    """Settings of all stages.  Python workers get texts in batches of at most 4 MB, since each worker holds some at once."""
+    prepare_session(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter and those in no language that the documents' own ``lang`` values teach."""
-    prepare_session(spark)
+    prepare(spark)
     return languages.in_known_language(docs, languages.learn(docs, F.lit(True)))
 
 
@@ -26,27 +31,27 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
     Documents without an id cannot be told apart and stay.
     """
-    prepare_session(spark)
+    prepare(spark)
     kept = near_copies.near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut out passages of at least 50 words that an earlier document holds too."""
-    prepare_session(spark)
+    prepare(spark)
     return passages.without_passages(docs, saved(passages.repeated_passages(docs), "repeated_passages"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the ``benchmark`` table."""
-    prepare_session(spark)
+    prepare(spark)
     leaked = leaks.find_leaks(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents' token ids into training sequences."""
-    prepare_session(spark)
+    prepare(spark)
     return packing.pack_documents(docs)
 
 

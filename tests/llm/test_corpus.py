@@ -11,9 +11,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from trendlens.llm import bit_mixing, components, fingerprints, id_blocks, languages, leaks, near_copies, packing, passages, sharding, toxicity
 from trendlens.llm.tokens import tokenizer_path
 
@@ -300,3 +302,20 @@ def test_spelling_probabilities_sum_to_one():
             node = 2 * node + bit
         chance[byte] = np.exp(total)
     assert chance.sum() == pytest.approx(1)
+
+
+def test_pipeline_hands_out_small_batches(spark, sf001):
+    """A Python worker of a corpus stage holds a few megabytes of text at a time, not thousands of long rows."""
+    texts = spark.range(0, 3000, 1, 1).selectExpr("id as doc_id", "repeat('word ', 1000) as text")
+    default = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    try:
+        corpus_pipeline.pack(spark, texts, sf001)
+        found = [r.size for r in texts.mapInArrow(sizes, "size bigint").collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", default)
+    assert sum(found) > 14_000_000 and max(found) < 5_000_000

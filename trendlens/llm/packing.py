@@ -138,6 +138,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
             texts = {p.doc: (texts[p.doc][0], texts[p.doc][1].copy()) for p in waiting}
         if waiting:
             yield rows([(contexts[0], waiting)])
+        encoder.cache_clear()  # the worker goes on to other tasks, which need the room
 
     return docs.select("doc_id", "text").mapInArrow(run, PACKED_COLUMNS)
 
